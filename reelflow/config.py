@@ -8,6 +8,7 @@ setting is read from the session; nothing here sets it.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,12 @@ def work_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no executors elsewhere, so a local
+        # folder is shared by construction.  Clusters must name one.
+        root = tempfile.mkdtemp(prefix="reelflow-")
+        sc.setCheckpointDir(root + "/rdd")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor shares")
     return root.rstrip("/")

@@ -129,11 +129,19 @@ SELECT * EXCLUDE (status) FROM repaired WHERE status = 'Released'
 """
 
 
+def _with(name: str, body: str, select: str) -> str:
+    head = f"WITH {name} AS ({body})"
+    rest = select.lstrip()
+    if rest[:5].upper() == "WITH ":
+        return f"{head},\n{rest[5:]}"
+    return f"{head}\n{rest}"
+
+
 def with_clean(select: str) -> str:
     """A query over the clean table, available as ``clean``."""
-    return f"WITH clean AS ({CLEAN_MOVIES_SQL})\n{select}"
+    return _with("clean", CLEAN_MOVIES_SQL, select)
 
 
 def with_flat(select: str) -> str:
     """A query over the flattened records, available as ``flat``."""
-    return f"WITH flat AS ({FLATTENED_RECORDS_SQL})\n{select}"
+    return _with("flat", FLATTENED_RECORDS_SQL, select)
