@@ -173,3 +173,10 @@ WITH pairs AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, CAST(\"{c}\" A
 counted AS (SELECT column_name, value, count(*) AS "rows" FROM pairs GROUP BY 1, 2)
 SELECT column_name, value, "rows" FROM counted
 QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY "rows" DESC, value ASC NULLS FIRST) <= 20""")
+
+COLLECTION_SEQUELS_SQL = with_clean("""
+SELECT id, belongs_to_collection, release_date,
+       CAST(row_number() OVER w AS INTEGER) AS sequence_no,
+       CAST(date_diff('day', lag(release_date) OVER w, release_date) AS INTEGER) AS gap_days
+FROM clean WHERE belongs_to_collection IS NOT NULL
+WINDOW w AS (PARTITION BY belongs_to_collection ORDER BY release_date ASC NULLS LAST, id)""")
