@@ -124,8 +124,11 @@ class Reply:
     body: str | None
 
 
-class TransportTimeout(Exception):
-    """Raised by a transport when a request gets no reply in time."""
+class TransportTimeout(TimeoutError):
+    """Raised by a transport when a request gets no reply in time.
+
+    A ``TimeoutError`` (hence an ``OSError``), so the retry loop recognises
+    it even when the class reaches a worker through a different import."""
 
 
 #: ``transport(key, attempt) -> Reply``; raise ``TransportTimeout`` (or any
@@ -165,7 +168,7 @@ def fetch_one(key: int, transport: Transport, max_attempts: int = MAX_ATTEMPTS,
     for attempt in range(1, max_attempts + 1):
         try:
             reply = transport(key, attempt)
-        except (TransportTimeout, OSError):
+        except OSError:
             reply = None
         if reply is not None and reply.status is not None and reply.status < 400:
             valid, parsed = _valid_json(reply.body)

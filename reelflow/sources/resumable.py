@@ -9,9 +9,9 @@ store:
    as a whole, so a repeated landing replaces rather than adds);
 3. ``done/chunk=<c>``      an empty marker written last.
 
-A restart skips chunks with a marker, re-lands chunks whose outcomes are
-recorded but not marked (without requesting their keys again) and fetches
-the rest.  Spark's commit protocol makes each write all-or-nothing, so a stop
+A restart skips every step already committed: chunks with a marker are
+done, chunks whose outcomes are recorded are landed from the record (their
+keys are not requested again), and the rest are fetched.  Spark's commit protocol makes each write all-or-nothing, so a stop
 at any point leaves every chunk in one of these states.
 """
 
@@ -66,10 +66,12 @@ def run_resumable_fetch(spark: SparkSession, keys: DataFrame, fetch: FetchFn, st
                 return False
             fetch(wanted.filter(F.col("chunk") == c).drop("chunk")).write.mode("overwrite").parquet(outcomes_path)
             steps += 1
-        if not budget_left():
-            return False
-        land_bodies(spark.read.parquet(outcomes_path), f"{store}/landed/chunk={c}")
-        steps += 1
+        landed = f"{store}/landed/chunk={c}"
+        if not _committed(spark, landed):
+            if not budget_left():
+                return False
+            land_bodies(spark.read.parquet(outcomes_path), landed)
+            steps += 1
         if not budget_left():
             return False
         spark.range(0).write.mode("overwrite").parquet(done)
