@@ -161,3 +161,19 @@ def test_cast_order_is_array_order(spark):
                                      cast(2, "Second ", order=2)], "crew": []})]
     got = movies.flatten_records(records_df(spark, rows)).first()
     assert got["cast"] == "Second |First|Part|Second " and got["cast_size"] == 3
+
+
+def test_collection_numbering_splits_a_hot_collection(spark):
+    from pyspark.sql import Window
+    df = spark.range(0, 3000).select(
+        F.col("id").cast("double").alias("id"),
+        F.when(F.col("id") % 10 == 0, F.lit("Other")).otherwise(F.lit("Hot")).alias("belongs_to_collection"),
+        F.when(F.col("id") % 7 == 0, F.lit(None))
+         .otherwise(F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") % 300).cast("int")))
+         .alias("release_date"))
+    got = sorted(map(tuple, reports.collection_sequels(df, partitions=12).collect()))
+    w = Window.partitionBy("belongs_to_collection").orderBy(F.col("release_date").asc_nulls_last(), "id")
+    want = sorted(map(tuple, df.select(
+        "id", "belongs_to_collection", "release_date", F.row_number().over(w).cast("int"),
+        F.date_diff("release_date", F.lag("release_date").over(w)).cast("int")).collect()))
+    assert got == want
