@@ -106,20 +106,27 @@ def fetch_latency_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_latency_quantiles(tables.api_responses(spark, folder))
 
 
+QUARANTINED = ("malformed", "error_reply", "bad_type", "no_id")
+
+
 def validate_landed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify every landed line once, store the result partitioned by
-    verdict (the non-``ok`` partitions are the quarantine, the ``ok``
-    partition feeds the record read) and return the verdicts."""
+    """Classify every landed line once and store the result partitioned by
+    verdict; write the lines that cannot yield a usable record, with their
+    text, to the quarantine table; return the verdicts.  The ``ok``
+    partition is what ``usable_records`` reads."""
     path = config.table_location(spark, folder, "validated_lines")
     classified = landing.classify_lines(tables.landed_lines(spark, folder))
     classified.write.mode("overwrite").partitionBy("verdict").parquet(path)
+    quarantined_lines(spark, path).write.mode("overwrite").parquet(
+        config.table_location(spark, folder, "quarantined_lines"))
     return spark.read.parquet(path).select("file_name", "line_no", "verdict")
 
 
 def quarantined_lines(spark: SparkSession, validated_path: str) -> DataFrame:
-    """Lines that cannot yield a usable record, with their text."""
-    return spark.read.parquet(validated_path).filter(F.col("verdict").isin(
-        "malformed", "error_reply", "bad_type", "no_id"))
+    """Lines that cannot yield a usable record, with their text (read from
+    the stored classification; partitions pruned by verdict)."""
+    return (spark.read.parquet(validated_path).filter(F.col("verdict").isin(*QUARANTINED))
+                 .select("file_name", "line_no", "verdict", "line"))
 
 
 def usable_records(spark: SparkSession, validated_path: str) -> DataFrame:
