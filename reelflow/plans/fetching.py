@@ -133,3 +133,13 @@ def usable_records(spark: SparkSession, validated_path: str) -> DataFrame:
     """Typed records from the lines judged ``ok`` (partition pruned)."""
     ok = spark.read.parquet(validated_path).filter(F.col("verdict") == "ok")
     return landing.parse_records(ok, "line", with_fetched_at=False)
+
+
+#: Reference SQL (DuckDB) for the daily API health report.
+API_STATUS_BY_DAY_SQL = """
+SELECT CAST(received_at AS DATE) AS day,
+       CASE WHEN http_status IS NULL THEN 'timeout' ELSE CAST(http_status // 100 AS VARCHAR) || 'xx' END
+         AS status_class,
+       count(*) AS attempts, count(DISTINCT movie_id) AS ids, avg(elapsed_ms) AS mean_elapsed_ms
+FROM api_responses GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +46,9 @@ def revenue_pipeline(seed: int = 42) -> Pipeline:
         CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True),
         VectorAssembler(inputCols=["budget", "budget_unknown", "runtime", "year", "in_collection",
                                    "language_vec", "genre_vec"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed),
+        # An averaged forest: revenues are heavy-tailed and the per-genre
+        # samples small, where boosted trees overfit.
+        RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6, seed=seed),
     ])
 
 
@@ -62,7 +64,7 @@ def revenue_model(clean: DataFrame) -> DataFrame:
     mean = train.agg(F.avg("label")).first()[0] or 0.0
     held = F.col("held_out")
     return frame.agg(
-        F.lit("gradient_boosted_trees").alias("model"),
+        F.lit("random_forest").alias("model"),
         F.count_if(~held).alias("n_train"),
         F.count_if(held).alias("n_test"),
         F.lit(rmse).alias("rmse"),
