@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.operators.aggregates import ACCURACY
-from reelflow.sources import landing, resumable, tables
+from reelflow.sources import landing, resumable, tables, versions
 from reelflow.sources.fetch import replay_fetch
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -71,11 +71,12 @@ def fetch_movie_details_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_fetched_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the successful bodies (replacing the folder's previous content)
-    and read the folder back as ``(movie_id, line)``."""
-    path = config.table_location(spark, folder, "landed_records")
-    landing.land_bodies(_outcomes(spark, folder), path)
-    return landing.read_landed_lines(spark, path)
+    """Land the successful bodies as a new version of the landing folder
+    (which replaces the previous content for its readers) and read it back
+    as ``(movie_id, line)``."""
+    table = config.table_location(spark, folder, "landed_records")
+    landing.land_bodies(_outcomes(spark, folder), versions.new_version(table))
+    return landing.read_landed_lines(spark, versions.latest_version(spark, table))
 
 
 def resume_fetch_after_stop_job(spark: SparkSession, folder: str, chunks: int = 4,
@@ -114,11 +115,11 @@ def validate_landed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     verdict; write the lines that cannot yield a usable record, with their
     text, to the quarantine table; return the verdicts.  The ``ok``
     partition is what ``usable_records`` reads."""
-    path = config.table_location(spark, folder, "validated_lines")
+    path = versions.new_version(config.table_location(spark, folder, "validated_lines"))
     classified = landing.classify_lines(tables.landed_lines(spark, folder))
-    classified.write.mode("overwrite").partitionBy("verdict").parquet(path)
-    quarantined_lines(spark, path).write.mode("overwrite").parquet(
-        config.table_location(spark, folder, "quarantined_lines"))
+    classified.write.partitionBy("verdict").parquet(path)
+    quarantined_lines(spark, path).write.parquet(
+        versions.new_version(config.table_location(spark, folder, "quarantined_lines")))
     return spark.read.parquet(path).select("file_name", "line_no", "verdict")
 
 

@@ -28,7 +28,7 @@ from reelflow.functions import nested, values
 from reelflow.operators import cleaning
 from reelflow.schema import (CLEAN_ORDER, COMPLETENESS_COLUMNS, FLAT_COLUMNS, NUMERIC_FIELDS,
                              REPAIRED_COLUMNS, SEP, UNUSED_FIELDS)
-from reelflow.sources import tables
+from reelflow.sources import tables, versions
 
 log = logging.getLogger(__name__)
 
@@ -224,14 +224,14 @@ def clean(records: DataFrame) -> DataFrame:
 
 
 def write_clean_table(clean_df: DataFrame, path: str) -> dict[str, int]:
-    """Write the clean table as Parquet at ``path``, replacing what was there.
+    """Write the clean table as Parquet into the new folder ``path``.
 
     The row counts after filtering and after ordering are gathered by the
     write itself (an observation), not by extra passes over the data.
     """
     obs = Observation("clean_movies")
     observed = clean_df.observe(obs, F.count(F.lit(1)).alias("finalised"))
-    observed.write.mode("overwrite").parquet(path)
+    observed.write.parquet(path)
     counts = obs.get
     # Ordering columns never changes the row count.
     report = {"cleaned": int(counts["finalised"]), "finalised": int(counts["finalised"])}
@@ -252,12 +252,27 @@ def clean_movies_from(spark: SparkSession, folder: str) -> DataFrame:
     return clean(_records(spark, folder))
 
 
+def store_clean_table(spark: SparkSession, clean_df: DataFrame, table: str) -> tuple[str, dict[str, int]]:
+    """Store the clean table as a new version of ``table``; the new version
+    replaces the previous one for every reader of ``read_clean_table``."""
+    path = versions.new_version(table)
+    return path, write_clean_table(clean_df, path)
+
+
+def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest stored version of the clean table at ``table``."""
+    latest = versions.latest_version(spark, table)
+    if latest is None:
+        raise FileNotFoundError(f"no stored clean table at {table}")
+    return spark.read.parquet(latest)
+
+
 def clean_movies_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the clean movie table, store it as Parquet (replacing the
-    previous version) and return the stored table."""
-    path = config.table_location(spark, folder, "clean_movies")
-    write_clean_table(clean_movies_from(spark, folder), path)
-    return spark.read.parquet(path)
+    """Build the clean movie table, store it as Parquet (a new version that
+    replaces the previous one) and return the stored table."""
+    table = config.table_location(spark, folder, "clean_movies")
+    store_clean_table(spark, clean_movies_from(spark, folder), table)
+    return read_clean_table(spark, table)
 
 
 def order_clean_columns_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ DATASETS = {
 
 def _write_counted(df: DataFrame, path: str, name: str) -> int:
     obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(obs.get["rows"])
 
 

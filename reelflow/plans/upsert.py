@@ -6,25 +6,28 @@ rows.  Keeping the failing newest rows as well (tombstones) is what lets a
 merge honour "the newest fetch decides": a late, older record for an id whose
 newest fetch failed must not bring the id back.
 
-The store is Parquet partitioned by a hash bucket of the id.  A merge reads
-only the buckets its ids fall into, picks the newest row per id among the
-stored and incoming rows, materialises the result with a reliable checkpoint
-(cutting its lineage to the files about to be replaced) and overwrites just
-those buckets.  Merging the same records twice changes nothing, which is what
-makes replayed stream micro-batches harmless.
+The store is Parquet, split into id buckets and updated copy-on-write:
+``<store>/m=<stamp>/bucket=<b>/``.  A merge reads only the current version of
+the buckets its ids fall into, keeps the newest row per id among stored and
+incoming rows, and writes those buckets into a new ``m=`` folder; a bucket's
+current version is the newest committed merge folder holding it.  Nothing is
+rewritten or deleted, so readers never lose files under them and a failed
+merge leaves the previous state readable.  Merging the same records twice
+changes nothing, which is what makes replayed stream micro-batches harmless.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelflow import config
 from reelflow.functions.values import filled_count
 from reelflow.operators.cleaning import latest_per_key
 from reelflow.plans import movies
-from reelflow.schema import CLEAN_COLUMNS, COMPLETENESS_COLUMNS
-from reelflow.sources import tables
+from reelflow.schema import CLEAN_COLUMNS, COMPLETENESS_COLUMNS, LANDED_RECORD
+from reelflow.sources import tables, versions
 
 #: Number of id buckets the store is partitioned into.
 BUCKETS = 64
@@ -53,44 +56,61 @@ def newest_states(records: DataFrame, buckets: int = BUCKETS) -> DataFrame:
             .withColumn("bucket", _bucket(buckets)))
 
 
+def _merge_folder(path: str) -> str:
+    return f"{path.rstrip('/')}/m={versions.stamp()}"
+
+
 def write_store(states: DataFrame, path: str) -> None:
-    """Create (or replace) a store from state rows."""
-    states.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    """Write state rows as a new merge folder of the store at ``path``
+    (creating the store when it is new)."""
+    states.write.partitionBy("bucket").parquet(_merge_folder(path))
+
+
+def _current_buckets(spark: SparkSession, path: str) -> dict[int, str]:
+    current: dict[int, str] = {}
+    for m in versions.children(spark, path, "m="):
+        folder = f"{path.rstrip('/')}/{m}"
+        if not versions.committed(spark, folder):
+            continue
+        for b in versions.children(spark, folder, "bucket="):
+            current[int(b.split("=", 1)[1])] = f"{folder}/{b}"
+    return current
+
+
+def read_states(spark: SparkSession, path: str, schema: T.StructType,
+                only: list[int] | None = None) -> DataFrame:
+    """Current state rows of the store (optionally of some buckets only)."""
+    current = _current_buckets(spark, path)
+    paths = [p for b, p in sorted(current.items()) if only is None or b in only]
+    data_schema = T.StructType([f for f in schema.fields if f.name != "bucket"])
+    if not paths:
+        return spark.createDataFrame([], data_schema)
+    return spark.read.schema(data_schema).parquet(*paths)
+
+
+def store_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_current_buckets(spark, path)) or any(
+        versions.committed(spark, f"{path.rstrip('/')}/{m}") for m in versions.children(spark, path, "m="))
 
 
 def merge_into_store(spark: SparkSession, path: str, records: DataFrame, buckets: int = BUCKETS) -> None:
     """Merge landed ``records`` into the store at ``path`` by id: for each id
-    the row with the greatest ``fetched_at`` wins; only touched buckets are
-    rewritten."""
+    the row with the greatest ``fetched_at`` wins; only touched buckets get a
+    new version."""
     config.ensure_checkpoint_dir(spark)
     incoming = newest_states(records, buckets).checkpoint()
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return
-    current = spark.read.schema(incoming.schema).parquet(path).filter(F.col("bucket").isin(touched))
+    current = read_states(spark, path, incoming.schema, touched).withColumn("bucket", _bucket(buckets))
     merged = latest_per_key(current.unionByName(incoming), ["id"], "fetched_at")
-    # Materialise before writing: the write replaces the files ``current``
-    # was read from.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(path))
+    write_store(merged, path)
 
 
 def clean_view(spark: SparkSession, path: str) -> DataFrame:
     """The clean movie table held by a store."""
-    return spark.read.parquet(path).filter(F.col("is_clean")).select(*CLEAN_COLUMNS)
-
-
-def state_schema(spark: SparkSession, records_schema) -> "object":
-    """Schema of a store's rows for records of ``records_schema``."""
-    return newest_states(spark.createDataFrame([], records_schema)).schema
-
-
-def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    schema = newest_states(spark.createDataFrame([], LANDED_RECORD)).schema
+    return read_states(spark, path, schema).filter(F.col("is_clean")).select(*CLEAN_COLUMNS)
 
 
 # --------------------------------------------------------------------------

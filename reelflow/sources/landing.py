@@ -19,9 +19,9 @@ from reelflow.schema import LANDED_RECORD, MOVIE_RECORD
 
 
 def write_jsonl(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row into the folder ``path``, replacing what
-    it held.  Lines are written as given (non-ASCII stays unescaped)."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    """Write one text line per row into the new folder ``path`` (UTF-8 part
+    files).  Lines are written as given (non-ASCII stays unescaped)."""
+    lines.select(F.col(column).alias("value")).write.text(path)
 
 
 def land_bodies(outcomes: DataFrame, path: str) -> None:

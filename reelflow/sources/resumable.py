@@ -4,15 +4,17 @@ Keys are split into a fixed number of chunks by a hash of the key.  Each
 chunk goes through three durable steps, each a Spark write into the shared
 store:
 
-1. ``outcomes/chunk=<c>``  the fetch outcomes of the chunk's keys;
-2. ``landed/chunk=<c>``    the successful bodies as JSON Lines (overwritten
-   as a whole, so a repeated landing replaces rather than adds);
-3. ``done/chunk=<c>``      an empty marker written last.
-
-A restart skips every step already committed: chunks with a marker are
-done, chunks whose outcomes are recorded are landed from the record (their
-keys are not requested again), and the rest are fetched.  Spark's commit protocol makes each write all-or-nothing, so a stop
-at any point leaves every chunk in one of these states.
+1. ``outcomes/chunk=<c>/a=<attempt>``  the fetch outcomes of the chunk's keys;
+2. ``landed/chunk=<c>/a=<attempt>``    the successful bodies as JSON Lines;
+3. ``done/chunk=<c>/a=<attempt>``      an empty marker written last.
+
+Every write goes to a fresh attempt folder and nothing is deleted; a step
+counts once an attempt of it is committed (``_SUCCESS``), and the first
+committed attempt is the one read.  A restart therefore skips every
+committed step: chunks with a marker are done, chunks whose outcomes are
+recorded are landed from the record (their keys are not requested again),
+and the rest are fetched.  A stop in the middle of a write leaves an
+uncommitted attempt that is simply never read.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.sources import versions
 from reelflow.sources.landing import land_bodies
 
 #: ``fetch(keys) -> outcomes``: keys has ``movie_id``; outcomes has
@@ -29,12 +32,8 @@ from reelflow.sources.landing import land_bodies
 FetchFn = Callable[[DataFrame], DataFrame]
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Did a Spark write into ``path`` complete (``_SUCCESS`` present)?"""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def _attempt(step_path: str) -> str:
+    return f"{step_path}/a={versions.stamp()}"
 
 
 def chunk_of(key_col: str, chunks: int):
@@ -58,31 +57,43 @@ def run_resumable_fetch(spark: SparkSession, keys: DataFrame, fetch: FetchFn, st
 
     for c in range(chunks):
         done = f"{store}/done/chunk={c}"
-        if _committed(spark, done):
+        if versions.first_committed(spark, done):
             continue
-        outcomes_path = f"{store}/outcomes/chunk={c}"
-        if not _committed(spark, outcomes_path):
+        outcomes = f"{store}/outcomes/chunk={c}"
+        if not versions.first_committed(spark, outcomes):
             if not budget_left():
                 return False
-            fetch(wanted.filter(F.col("chunk") == c).drop("chunk")).write.mode("overwrite").parquet(outcomes_path)
+            fetch(wanted.filter(F.col("chunk") == c).drop("chunk")).write.parquet(_attempt(outcomes))
             steps += 1
         landed = f"{store}/landed/chunk={c}"
-        if not _committed(spark, landed):
+        if not versions.first_committed(spark, landed):
             if not budget_left():
                 return False
-            land_bodies(spark.read.parquet(outcomes_path), landed)
+            land_bodies(spark.read.parquet(versions.first_committed(spark, outcomes)), _attempt(landed))
             steps += 1
         if not budget_left():
             return False
-        spark.range(0).write.mode("overwrite").parquet(done)
+        spark.range(0).write.parquet(_attempt(done))
         steps += 1
     return True
 
 
+def _step_paths(spark: SparkSession, store: str, step: str) -> list[str]:
+    root = f"{store}/{step}"
+    found = (versions.first_committed(spark, f"{root}/{name}")
+             for name in versions.children(spark, root, "chunk="))
+    return [p for p in found if p]
+
+
 def read_outcomes(spark: SparkSession, store: str) -> DataFrame:
     """Outcomes recorded so far, one row per settled key."""
-    return spark.read.parquet(f"{store}/outcomes").drop("chunk")
+    paths = _step_paths(spark, store, "outcomes")
+    if not paths:
+        return spark.createDataFrame([], "movie_id bigint, ok boolean, body string, error string, attempts int")
+    return spark.read.parquet(*paths)
 
 
-def landed_path(store: str) -> str:
-    return f"{store}/landed"
+def read_landed(spark: SparkSession, store: str) -> DataFrame:
+    """The landed JSON Lines of the settled chunks, as text."""
+    paths = _step_paths(spark, store, "landed")
+    return spark.read.text(paths) if paths else spark.createDataFrame([], "value string")

@@ -1,7 +1,9 @@
 """Structured Streaming jobs.
 
-Each stream writes through ``foreachBatch`` with writes that are idempotent
-per micro-batch: a batch replayed after a failure (Spark re-runs the last
-uncommitted batch on restart) overwrites its own output instead of adding to
-it.  Progress lives in the stream's checkpoint folder under the shared store.
+The clean-table stream merges each micro-batch into a copy-on-write store
+through ``foreachBatch``; merging is idempotent, so a batch replayed after a
+failure (Spark re-runs the last uncommitted batch on restart) changes
+nothing.  The monitors append narrow projections through Spark's
+exactly-once file sink.  Progress lives in each stream's checkpoint folder
+under the shared store.
 """

@@ -14,9 +14,6 @@ def run_clean_stream(spark: SparkSession, records: DataFrame, store: str, checkp
     """Apply every available micro-batch of ``records`` to the store, then
     stop.  Restarting with the same ``checkpoint`` resumes after the last
     committed batch; a replayed batch merges to the same result."""
-    if not upsert.store_exists(spark, store):
-        upsert.write_store(upsert.newest_states(spark.createDataFrame([], records.schema)), store)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert.merge_into_store(batch.sparkSession, store, batch)
 

@@ -1,16 +1,12 @@
 """Streaming monitors over landed records and API replies.
 
-Every micro-batch is reduced to a small partial aggregate, written under its
-batch id (``partials/batch_id=<n>``, overwritten if the batch is replayed).
-The monitor's result is a batch aggregation folding the partials together,
-so rows count however late they land, and a restart neither loses nor
-recounts rows.  The partials compose exactly:
-
-* counts add up across batches;
-* distinct ids are kept as (window, id) pairs and counted distinct at the end;
-* a per-day top ten by peak value keeps each batch's own top ten per day: an
-  id in the overall top ten reaches its peak in some batch, where no more
-  than nine ids can beat it.
+Each monitor streams a narrow projection of its table (the hour or day, the
+id and the measured value) into a Parquet folder through Spark's file sink,
+which is exactly-once: its commit log admits each micro-batch once, a batch
+replayed after a failure is not added twice, and readers of the folder see
+only committed batches.  The monitor's result is a batch aggregation over
+that folder, so rows count however late they land and a restart neither
+loses nor recounts rows.  Nothing is ever rewritten or deleted.
 """
 
 from __future__ import annotations
@@ -23,26 +19,30 @@ from pyspark.sql import functions as F
 from reelflow import config
 from reelflow.streaming.sources import stream_table
 
-PartialFn = Callable[[DataFrame], DataFrame]
+ProjectFn = Callable[[DataFrame], DataFrame]
 
 
-def run_partial_stream(spark: SparkSession, source: DataFrame, partial: PartialFn, out: str,
-                       checkpoint: str) -> None:
-    """Write ``partial(batch)`` of every available micro-batch under
-    ``out/batch_id=<n>``, then stop."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    query = (source.writeStream.foreachBatch(apply)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True)
-                   .start())
+def run_projection_stream(source: DataFrame, project: ProjectFn, out: str, checkpoint: str) -> None:
+    """Append ``project(source)`` of every available micro-batch to the
+    Parquet folder ``out``, then stop.  Restarting with the same
+    ``checkpoint`` resumes after the last committed batch."""
+    query = (project(source).writeStream.format("parquet")
+                            .option("path", out)
+                            .option("checkpointLocation", checkpoint)
+                            .outputMode("append")
+                            .trigger(availableNow=True)
+                            .start())
     query.awaitTermination()
 
 
-def read_partials(spark: SparkSession, out: str, partial: PartialFn, source_schema) -> DataFrame:
-    schema = partial(spark.createDataFrame([], source_schema)).schema
-    return spark.read.schema(schema).parquet(out)
+def read_projection(spark: SparkSession, out: str, project: ProjectFn, source_schema) -> DataFrame:
+    """The committed rows of a projection folder."""
+    schema = project(spark.createDataFrame([], source_schema)).schema
+    try:
+        return spark.read.schema(schema).parquet(out)
+    except Exception:
+        # No batch has been committed yet.
+        return spark.createDataFrame([], schema)
 
 
 def _hour(c: str):
@@ -51,30 +51,26 @@ def _hour(c: str):
 
 # ---- landed records per hour ------------------------------------------------
 
-def hourly_fetch_partial(batch: DataFrame) -> DataFrame:
-    return (batch.groupBy(_hour("fetched_at").alias("window_start"), F.col("id"))
-                 .agg(F.count(F.lit(1)).alias("records")))
+def fetch_hours(records: DataFrame) -> DataFrame:
+    return records.select(_hour("fetched_at").alias("window_start"), F.col("id"))
 
 
-def hourly_fetch_counts(partials: DataFrame) -> DataFrame:
-    return (partials.groupBy("window_start")
-                    .agg(F.sum("records").cast("bigint").alias("records"),
-                         F.count_distinct("id").alias("movies")))
+def hourly_fetch_counts(hours: DataFrame) -> DataFrame:
+    return (hours.groupBy("window_start")
+                 .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("movies")))
 
 
 # ---- API attempts and failures per hour --------------------------------------
 
-def api_failure_partial(batch: DataFrame) -> DataFrame:
+def reply_hours(replies: DataFrame) -> DataFrame:
     failed = F.col("http_status").isNull() | (F.col("http_status") >= 400)
-    return (batch.groupBy(_hour("received_at").alias("window_start"), F.col("movie_id"))
-                 .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(failed).alias("failures")))
+    return replies.select(_hour("received_at").alias("window_start"), F.col("movie_id"), failed.alias("failed"))
 
 
-def api_failures(partials: DataFrame) -> DataFrame:
-    return (partials.groupBy("window_start")
-                    .agg(F.sum("attempts").cast("bigint").alias("attempts"),
-                         F.sum("failures").cast("bigint").alias("failures"),
-                         F.count_distinct("movie_id").alias("ids")))
+def api_failures(hours: DataFrame) -> DataFrame:
+    return (hours.groupBy("window_start")
+                 .agg(F.count(F.lit(1)).alias("attempts"), F.count_if("failed").alias("failures"),
+                      F.count_distinct("movie_id").alias("ids")))
 
 
 # ---- the most popular movies of each fetch day --------------------------------
@@ -82,46 +78,40 @@ def api_failures(partials: DataFrame) -> DataFrame:
 TRENDING_TOP = 10
 
 
-def _top_per_day(df: DataFrame, top: int) -> DataFrame:
-    w = Window.partitionBy("day").orderBy(F.col("peak_popularity").desc(), F.col("id").asc())
-    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-
+def popularity_days(records: DataFrame) -> DataFrame:
+    return (records.filter(F.col("id").isNotNull() & F.col("popularity").isNotNull()
+                           & ~F.isnan(F.col("popularity")))
+                   .select(F.to_date("fetched_at").alias("day"), "id", "popularity"))
 
-def trending_partial(batch: DataFrame, top: int = TRENDING_TOP) -> DataFrame:
-    peaks = (batch.filter(F.col("id").isNotNull() & F.col("popularity").isNotNull()
-                          & ~F.isnan(F.col("popularity")))
-                  .groupBy(F.to_date("fetched_at").alias("day"), F.col("id"))
-                  .agg(F.max("popularity").alias("peak_popularity")))
-    return _top_per_day(peaks, top).drop("rank")
 
-
-def trending_movies(partials: DataFrame, top: int = TRENDING_TOP) -> DataFrame:
-    peaks = partials.groupBy("day", "id").agg(F.max("peak_popularity").alias("peak_popularity"))
-    return _top_per_day(peaks, top).select("day", "id", F.col("rank").cast("int").alias("rank"),
-                                           "peak_popularity")
+def trending_movies(days: DataFrame, top: int = TRENDING_TOP) -> DataFrame:
+    """Per day, the ``top`` ids by peak popularity, ties by id."""
+    peaks = days.groupBy("day", "id").agg(F.max("popularity").alias("peak_popularity"))
+    w = Window.partitionBy("day").orderBy(F.col("peak_popularity").desc(), F.col("id").asc())
+    return (peaks.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+                 .select("day", "id", F.col("rank").cast("int").alias("rank"), "peak_popularity"))
 
 
 # --------------------------------------------------------------------------
-# (spark, folder) entry points: stream the table, restart once, fold
+# (spark, folder) entry points: stream the table, restart once, aggregate
 # --------------------------------------------------------------------------
 
-def _monitor(spark: SparkSession, folder: str, table: str, job: str, partial: PartialFn) -> DataFrame:
+def _monitor(spark: SparkSession, folder: str, table: str, job: str, project: ProjectFn) -> DataFrame:
     run = config.run_location(spark, job)
-    out, checkpoint = f"{run}/partials", f"{run}/checkpoint"
+    out, checkpoint = f"{run}/rows", f"{run}/checkpoint"
     for _ in range(2):
         source = stream_table(spark, folder, table)
-        run_partial_stream(spark, source, partial, out, checkpoint)
-    return read_partials(spark, out, partial, source.schema)
+        run_projection_stream(source, project, out, checkpoint)
+    return read_projection(spark, out, project, source.schema)
 
 
 def stream_hourly_fetch_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_fetch_counts(_monitor(spark, folder, "movie_records", "stream_hourly_fetch_counts",
-                                        hourly_fetch_partial))
+    return hourly_fetch_counts(_monitor(spark, folder, "movie_records", "stream_hourly_fetch_counts", fetch_hours))
 
 
 def stream_api_failures_job(spark: SparkSession, folder: str) -> DataFrame:
-    return api_failures(_monitor(spark, folder, "api_responses", "stream_api_failures", api_failure_partial))
+    return api_failures(_monitor(spark, folder, "api_responses", "stream_api_failures", reply_hours))
 
 
 def stream_trending_movies_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trending_movies(_monitor(spark, folder, "movie_records", "stream_trending_movies", trending_partial))
+    return trending_movies(_monitor(spark, folder, "movie_records", "stream_trending_movies", popularity_days))

@@ -97,7 +97,7 @@ def test_resumable_fetch_survives_stops(spark, tmp_path):
     assert out.count() == 39 and out.select("movie_id").distinct().count() == 39
     full = {r["movie_id"]: tuple(r) for r in fetch.replay_fetch(keys, replies).collect()}
     assert {r["movie_id"]: tuple(r) for r in out.collect()} == full
-    landed = spark.read.text(resumable.landed_path(store))
+    landed = resumable.read_landed(spark, store)
     assert landed.count() == sum(1 for v in full.values() if v[1])
 
 
@@ -106,8 +106,7 @@ def test_landing_round_trip(spark, tmp_path):
     outcomes = spark.createDataFrame([(7, True, bodies[0], None, 1), (8, True, bodies[1], None, 1),
                                       (9, False, None, "Movie not found", 1)], fetch.OUTCOME_SCHEMA)
     path = str(tmp_path / "landed")
-    for _ in range(2):
-        landing.land_bodies(outcomes, path)
+    landing.land_bodies(outcomes, path)
     got = {r["movie_id"]: r["line"] for r in landing.read_landed_lines(spark, path).collect()}
     assert got == {7: bodies[0], 8: bodies[1]}
     recs = landing.read_records(spark, path)

@@ -63,14 +63,13 @@ def test_monitors_count_every_row_once_across_restarts(spark, tmp_path):
     ]
     for n, rows in enumerate(batches):
         _write_part(spark, rows, src, n)
-        monitors.run_partial_stream(spark, stream_folder(spark, src, LANDED_RECORD, 1),
-                                    monitors.hourly_fetch_partial, out, ckpt)
-        monitors.run_partial_stream(spark, stream_folder(spark, src, LANDED_RECORD, 1),
-                                    monitors.hourly_fetch_partial, out, ckpt)
-    parts = monitors.read_partials(spark, out, monitors.hourly_fetch_partial, LANDED_RECORD)
-    got = {str(r["window_start"]): (r["records"], r["movies"]) for r in monitors.hourly_fetch_counts(parts).collect()}
+        for _ in range(2):
+            monitors.run_projection_stream(stream_folder(spark, src, LANDED_RECORD, 1),
+                                           monitors.fetch_hours, out, ckpt)
+    hours = monitors.read_projection(spark, out, monitors.fetch_hours, LANDED_RECORD)
+    got = {str(r["window_start"]): (r["records"], r["movies"]) for r in monitors.hourly_fetch_counts(hours).collect()}
     assert got == {"2026-03-01 10:00:00": (4, 2), "2026-03-01 09:00:00": (1, 1)}
-    top = monitors.trending_movies(monitors.trending_partial(records_df(spark, [r for b in batches for r in b])))
+    top = monitors.trending_movies(monitors.popularity_days(records_df(spark, [r for b in batches for r in b])))
     assert [(r["id"], r["rank"], r["peak_popularity"]) for r in top.orderBy("rank").collect()] == [(1, 1, 9.0)]
 
 
