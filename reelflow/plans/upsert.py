@@ -29,8 +29,9 @@ from reelflow.plans import movies
 from reelflow.schema import CLEAN_COLUMNS, COMPLETENESS_COLUMNS, LANDED_RECORD
 from reelflow.sources import tables, versions
 
-#: Number of id buckets the store is partitioned into.
-BUCKETS = 64
+#: Marker folder prefix recording a store's bucket count (fixed at creation;
+#: Spark readers skip names starting with an underscore).
+_BUCKETS_MARK = "_buckets="
 #: Default split time of the merge job: the store holds earlier fetches.
 DEFAULT_SPLIT = "2026-05-01 00:00:00"
 
@@ -48,7 +49,29 @@ def passes_quality() -> Column:
     return F.coalesce(probe, F.lit(False))
 
 
-def newest_states(records: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for a new store: the session's shuffle partition count,
+    which a cluster sizes to its data."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def store_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count a store was created with, if it exists."""
+    marks = versions.children(spark, path, _BUCKETS_MARK)
+    return int(marks[0].split("=", 1)[1]) if marks else None
+
+
+def create_store(spark: SparkSession, path: str, buckets: int | None = None) -> int:
+    """Create an empty store (idempotent); returns its bucket count."""
+    existing = store_buckets(spark, path)
+    if existing is not None:
+        return existing
+    b = buckets or default_buckets(spark)
+    spark.range(0).write.parquet(f"{path.rstrip('/')}/{_BUCKETS_MARK}{b}")
+    return b
+
+
+def newest_states(records: DataFrame, buckets: int = 1) -> DataFrame:
     """Newest repaired row per non-NULL id of ``records`` with its verdict."""
     repaired = movies.repair_values(movies.flatten_records(records)).filter(F.col("id").isNotNull())
     return (latest_per_key(repaired, ["id"], "fetched_at")
@@ -93,11 +116,12 @@ def store_exists(spark: SparkSession, path: str) -> bool:
         versions.committed(spark, f"{path.rstrip('/')}/{m}") for m in versions.children(spark, path, "m="))
 
 
-def merge_into_store(spark: SparkSession, path: str, records: DataFrame, buckets: int = BUCKETS) -> None:
-    """Merge landed ``records`` into the store at ``path`` by id: for each id
-    the row with the greatest ``fetched_at`` wins; only touched buckets get a
-    new version."""
+def merge_into_store(spark: SparkSession, path: str, records: DataFrame) -> None:
+    """Merge landed ``records`` into the store at ``path`` (created if new)
+    by id: for each id the row with the greatest ``fetched_at`` wins; only
+    touched buckets get a new version."""
     config.ensure_checkpoint_dir(spark)
+    buckets = create_store(spark, path)
     incoming = newest_states(records, buckets).checkpoint()
     touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
     if not touched:
@@ -124,7 +148,8 @@ def upsert_clean_movies_job(spark: SparkSession, folder: str, split: str = DEFAU
     records = tables.movie_records(spark, folder)
     cut = F.lit(split).cast("timestamp_ntz")
     store = config.run_location(spark, "upsert_clean_movies") + "/store"
-    write_store(newest_states(records.filter(F.col("fetched_at") < cut)), store)
+    buckets = create_store(spark, store)
+    write_store(newest_states(records.filter(F.col("fetched_at") < cut), buckets), store)
     batch = records.filter(F.col("fetched_at") >= cut)
     merge_into_store(spark, store, batch)
     merge_into_store(spark, store, batch)

@@ -45,7 +45,8 @@ def test_merge_is_idempotent(spark, tmp_path):
     old = [full_record(i, ts("2026-03-01 00:00:00")) for i in range(1, 6)]
     new = [full_record(2, ts("2026-05-02 00:00:00"), title="Renamed"),
            record(id=3, fetched_at=ts("2026-05-02 00:00:00")), full_record(9, ts("2026-05-03 00:00:00"))]
-    upsert.write_store(upsert.newest_states(records_df(spark, old)), store)
+    buckets = upsert.create_store(spark, store, buckets=3)
+    upsert.write_store(upsert.newest_states(records_df(spark, old), buckets), store)
     upsert.merge_into_store(spark, store, records_df(spark, new))
     first = _sorted(upsert.clean_view(spark, store))
     upsert.merge_into_store(spark, store, records_df(spark, new))
