@@ -1,10 +1,10 @@
-"""Grouped summaries, value profiles and approximate quantiles."""
+"""Value profiles and count tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Accuracy handed to ``percentile_approx``: the rank error stays below
@@ -30,24 +30,6 @@ def value_counts(df: DataFrame, columns: Sequence[str], top: int = 20) -> DataFr
                    .filter(F.col("__r") <= top).drop("__r"))
 
 
-def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
-                     accuracy: int = ACCURACY) -> Column:
-    """``percentile_approx`` of ``value`` at ``qs`` (an array column)."""
-    return F.percentile_approx(value, list(qs), accuracy)
-
-
-def mean(c: str) -> Column:
-    return F.avg(F.col(c))
-
-
-def total(c: str) -> Column:
-    return F.sum(F.col(c))
-
-
-def rows() -> Column:
-    return F.count(F.lit(1))
-
-
 def unpivot_counts(df: DataFrame, names: Sequence[str], key: str = "stage", value: str = "rows") -> DataFrame:
     """A one-row frame of counts as ``(key, value)`` rows, in ``names`` order."""
     return df.select(F.explode(F.array(*[

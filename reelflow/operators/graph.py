@@ -23,16 +23,6 @@ from pyspark.sql import functions as F
 from reelflow import config
 
 
-def star_edges(members: DataFrame, group: str = "group", member: str = "member") -> DataFrame:
-    """Edges ``(src, dst)`` from each group's smallest member to its other
-    members, duplicates removed."""
-    roots = members.groupBy(group).agg(F.min(member).alias("src"))
-    return (members.join(roots, group)
-                   .filter(F.col(member) != F.col("src"))
-                   .select("src", F.col(member).alias("dst"))
-                   .distinct())
-
-
 def _normalise(edges: DataFrame) -> DataFrame:
     return (edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
                  .filter(F.col("u") != F.col("v")).distinct())

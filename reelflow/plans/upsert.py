@@ -111,11 +111,6 @@ def read_states(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(data_schema).parquet(*paths)
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_current_buckets(spark, path)) or any(
-        versions.committed(spark, f"{path.rstrip('/')}/{m}") for m in versions.children(spark, path, "m="))
-
-
 def merge_into_store(spark: SparkSession, path: str, records: DataFrame) -> None:
     """Merge landed ``records`` into the store at ``path`` (created if new)
     by id: for each id the row with the greatest ``fetched_at`` wins; only
