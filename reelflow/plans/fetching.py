@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.operators.aggregates import ACCURACY
+from reelflow.plans import movies
 from reelflow.sources import landing, resumable, tables, versions
 from reelflow.sources.fetch import replay_fetch
 
@@ -144,3 +145,35 @@ SELECT CAST(received_at AS DATE) AS day,
        count(*) AS attempts, count(DISTINCT movie_id) AS ids, avg(elapsed_ms) AS mean_elapsed_ms
 FROM api_responses GROUP BY 1, 2
 """
+
+
+def key_list_coverage(requests: DataFrame, outcomes: DataFrame, records: DataFrame,
+                      clean: DataFrame) -> DataFrame:
+    """How far each key list's ids got: requested, fetched successfully,
+    present among the landed records, and kept in the clean table.
+
+    Lists are compared exactly (``Popular `` with a trailing space is its
+    own list).  Each id counts once per list; the id-level tables joined in
+    hold one row per id, so an id requested by every list adds one row per
+    list, not more.
+    """
+    wanted = (requests.filter(F.col("movie_id").isNotNull())
+                      .select("list_name", "movie_id").distinct())
+    fetched = outcomes.filter(F.col("ok")).select("movie_id", F.lit(True).alias("fetched"))
+    landed = (records.filter(F.col("id").isNotNull())
+                     .select(F.col("id").alias("movie_id")).distinct()
+                     .withColumn("landed", F.lit(True)))
+    kept = clean.select(F.col("id").cast("bigint").alias("movie_id"), F.lit(True).alias("kept"))
+    joined = (wanted.join(fetched, "movie_id", "left").join(landed, "movie_id", "left")
+                    .join(kept, "movie_id", "left"))
+    return (joined.groupBy("list_name")
+                  .agg(F.count(F.lit(1)).alias("requested_ids"),
+                       F.count_if(F.coalesce("fetched", F.lit(False))).alias("fetched_ids"),
+                       F.count_if(F.coalesce("landed", F.lit(False))).alias("landed_ids"),
+                       F.count_if(F.coalesce("kept", F.lit(False))).alias("clean_ids")))
+
+
+def key_list_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    records = tables.movie_records(spark, folder)
+    return key_list_coverage(tables.movie_requests(spark, folder), _outcomes(spark, folder), records,
+                             movies.clean(records))

@@ -116,3 +116,23 @@ def test_plans(spark, data_dir):
     assert "character" not in scan.split("ReadSchema")[-1] if "ReadSchema" in scan else True
     assert "TakeOrderedAndProject" in _plan(reports.highest_revenue(clean))
     assert "TakeOrderedAndProject" in _plan(reports.director_success(clean))
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_key_list_coverage_matches_brute_force(spark, data_dir, sub):
+    from reelflow.plans import movies_sql
+    from support import duck_rows
+    folder = f"{data_dir}/{sub}"
+    outcomes = _brute_fetch(folder)
+    requests = pq.read_table(f"{folder}/movie_requests.parquet").to_pylist()
+    landed = {r["id"] for r in pq.read_table(f"{folder}/movie_records.parquet", columns=["id"]).to_pylist()
+              if r["id"] is not None}
+    kept = {int(r[0]) for r in duck_rows(folder, movies_sql.CLEAN_MOVIES_SQL)[1]}
+    lists = defaultdict(set)
+    for r in requests:
+        if r["movie_id"] is not None:
+            lists[r["list_name"]].add(r["movie_id"])
+    want = {name: (len(ids), sum(outcomes[i][1] for i in ids), len(ids & landed), len(ids & kept))
+            for name, ids in lists.items()}
+    got = {r["list_name"]: tuple(r)[1:] for r in fetching.key_list_coverage_job(spark, folder).collect()}
+    assert got == want
