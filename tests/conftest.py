@@ -21,14 +21,17 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
-    work = tempfile.mkdtemp(prefix="reelflow-tests-")
     session = (SparkSession.builder.master("local[4]")
                .appName("reelflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", work)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # Only where the environment names no shared folder.
+        work = tempfile.mkdtemp(prefix="reelflow-tests-")
+        session.conf.set("spark.checkpoint.dir", work)
+        session.sparkContext.setCheckpointDir(work + "/rdd")
     yield session
     session.stop()
