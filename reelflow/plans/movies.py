@@ -206,11 +206,31 @@ def released_only(df: DataFrame) -> DataFrame:
     return cleaning.keep_equal(df, "status", RELEASED, drop=True)
 
 
+def passes_quality() -> Column:
+    """The id/title, completeness and release rules as one predicate on a
+    repaired row."""
+    rule = (F.col("id").isNotNull() & ~F.isnan(F.col("id")) & F.col("title").isNotNull()
+            & (values.filled_count(COMPLETENESS_COLUMNS) >= MIN_FILLED)
+            & (F.col("status") == F.lit(RELEASED)))
+    return F.coalesce(rule, F.lit(False))
+
+
 def filter_quality(repaired: DataFrame) -> DataFrame:
-    """Latest fetch per id, then the id/title, completeness and release rules,
-    in that order: a movie whose latest copy fails is dropped even when an
-    older copy would pass."""
-    return released_only(min_filled_fields(require_id_and_title(dedupe_latest(repaired))))
+    """Latest fetch per id, then the id/title, completeness and release rules:
+    a movie whose latest copy fails is dropped even when an older copy would
+    pass.
+
+    Each row's verdict is computed before the deduplication (a row carries
+    its own verdict, so the result is the same), which lets the shuffle
+    carry one flag instead of every column the rules look at: columns a
+    query does not use, such as long overviews, are pruned before the
+    shuffle.  Rows without an id never survive, so they are dropped before
+    it too.
+    """
+    flagged = (repaired.filter(F.col("id").isNotNull() & ~F.isnan(F.col("id")))
+                       .withColumn("__keep", passes_quality()))
+    latest = dedupe_latest(flagged)
+    return latest.filter(F.col("__keep")).drop("__keep", "status")
 
 
 def finalize(df: DataFrame) -> DataFrame:

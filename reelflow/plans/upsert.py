@@ -18,15 +18,14 @@ changes nothing, which is what makes replayed stream micro-batches harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelflow import config
-from reelflow.functions.values import filled_count
 from reelflow.operators.cleaning import latest_per_key
 from reelflow.plans import movies
-from reelflow.schema import CLEAN_COLUMNS, COMPLETENESS_COLUMNS, LANDED_RECORD
+from reelflow.schema import CLEAN_COLUMNS, LANDED_RECORD
 from reelflow.sources import tables, versions
 
 #: Marker folder prefix recording a store's bucket count (fixed at creation;
@@ -40,15 +39,6 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 
-def passes_quality() -> Column:
-    """The quality rules of the clean table, as one predicate on a repaired
-    row (after deduplication)."""
-    probe = (F.col("id").isNotNull() & ~F.isnan(F.col("id")) & F.col("title").isNotNull()
-             & (filled_count(COMPLETENESS_COLUMNS) >= movies.MIN_FILLED)
-             & (F.col("status") == F.lit(movies.RELEASED)))
-    return F.coalesce(probe, F.lit(False))
-
-
 def default_buckets(spark: SparkSession) -> int:
     """Bucket count for a new store: the session's shuffle partition count,
     which a cluster sizes to its data."""
@@ -75,7 +65,7 @@ def newest_states(records: DataFrame, buckets: int = 1) -> DataFrame:
     """Newest repaired row per non-NULL id of ``records`` with its verdict."""
     repaired = movies.repair_values(movies.flatten_records(records)).filter(F.col("id").isNotNull())
     return (latest_per_key(repaired, ["id"], "fetched_at")
-            .withColumn("is_clean", passes_quality())
+            .withColumn("is_clean", movies.passes_quality())
             .withColumn("bucket", _bucket(buckets)))
 
 
