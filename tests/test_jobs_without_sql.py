@@ -111,9 +111,12 @@ def test_plans(spark, data_dir):
     # the latest-fetch window limits per task before its one shuffle
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # only the names (and jobs) of credits are read
-    scan = clean._jdf.queryExecution().executedPlan().toString()
-    assert "character" not in scan.split("ReadSchema")[-1] if "ReadSchema" in scan else True
+    # only the names (and jobs) of credits are read from the nested columns
+    formatted = clean._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    schema = [line for line in formatted.split("\n") if line.startswith("ReadSchema")][0]
+    assert "cast:array<struct<name:string>>" in schema
+    assert "character" not in schema and "profile_path" not in schema
     assert "TakeOrderedAndProject" in _plan(reports.highest_revenue(clean))
     assert "TakeOrderedAndProject" in _plan(reports.director_success(clean))
 
@@ -136,3 +139,16 @@ def test_key_list_coverage_matches_brute_force(spark, data_dir, sub):
             for name, ids in lists.items()}
     got = {r["list_name"]: tuple(r)[1:] for r in fetching.key_list_coverage_job(spark, folder).collect()}
     assert got == want
+
+
+def test_regression_degenerate_inputs(spark):
+    one = spark.createDataFrame([(1.0, 10.0, 20.0)], "id double, budget_musd double, revenue_musd double")
+    row = reports.revenue_budget_regression(one).first()
+    assert row["n"] == 1 and row["slope"] is None and row["intercept"] is None and row["r2"] is None
+    flat = spark.createDataFrame([(1.0, 10.0, 20.0), (2.0, 10.0, 30.0)],
+                                 "id double, budget_musd double, revenue_musd double")
+    assert reports.revenue_budget_regression(flat).first()["slope"] is None
+    line = spark.createDataFrame([(1.0, 10.0, 25.0), (2.0, 20.0, 45.0), (3.0, 30.0, 65.0)],
+                                 "id double, budget_musd double, revenue_musd double")
+    row = reports.revenue_budget_regression(line).first()
+    assert abs(row["slope"] - 2.0) < 1e-9 and abs(row["intercept"] - 5.0) < 1e-9 and abs(row["r2"] - 1.0) < 1e-9
