@@ -126,11 +126,11 @@ FROM v GROUP BY id HAVING count(*) >= 2
 """
 
 #: Reference SQL (DuckDB) for the NULL profile.
-COLUMN_NULL_PROFILE_SQL = "UNPIVOT (SELECT " + ", ".join(
+COLUMN_NULL_PROFILE_SQL = "SELECT column_name, nulls, (SELECT count(*) FROM movie_records) AS \"rows\" FROM (UNPIVOT (SELECT " + ", ".join(
     f"count(*) - count(\"{c}\") AS \"{c}\"" for c in (
         "adult", "backdrop_path", "belongs_to_collection", "budget", "genres", "homepage", "id",
         "imdb_id", "origin_country", "original_language", "original_title", "overview", "popularity",
         "poster_path", "production_companies", "production_countries", "release_date", "revenue",
         "runtime", "spoken_languages", "status", "tagline", "title", "video", "vote_average",
         "vote_count", "credits", "fetched_at")
-) + " FROM movie_records) ON COLUMNS(*) INTO NAME column_name VALUE nulls"
+) + " FROM movie_records) ON COLUMNS(*) INTO NAME column_name VALUE nulls)"

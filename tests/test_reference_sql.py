@@ -73,8 +73,7 @@ def test_column_null_profile(spark, data_dir, sub):
     folder = f"{data_dir}/{sub}"
     df = quality.column_null_profile_job(spark, folder)
     assert df.count() == 28
-    assert_same_rows(df.select("column_name", "nulls"), folder, quality.COLUMN_NULL_PROFILE_SQL)
-    assert {r["rows"] for r in df.collect()} == {spark.read.parquet(f"{folder}/movie_records.parquet").count()}
+    assert_same_rows(df, folder, quality.COLUMN_NULL_PROFILE_SQL)
 
 
 def test_fetch_summary_sums_to_requested_ids(spark, data_dir):
