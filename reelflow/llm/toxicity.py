@@ -77,9 +77,9 @@ class Ftrl:
     The last coordinate is the bias, which has no penalty.
     """
     bits: int = 20
-    alpha: float = 0.1
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.5
+    l1: float = 4.0
     l2: float = 1.0
     z: np.ndarray = field(init=False)
     n: np.ndarray = field(init=False)
@@ -112,7 +112,7 @@ class ToxicityModel:
     bias: float
 
 
-def train(labelled: DataFrame, epochs: int = 4, bits: int = 20, text_col: str = "text",
+def train(labelled: DataFrame, epochs: int = 2, bits: int = 20, text_col: str = "text",
           label_col: str = "label") -> ToxicityModel:
     """Fit a model to a bounded set of texts with labels 0 and 1.
 
@@ -181,6 +181,11 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     return train(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a model trained on ``labels`` scores below 0.5."""
+    return score_toxicity(docs, fit_on_labels(docs, labels), score_col="__toxic").filter("__toxic < 0.5").drop("__toxic")
+
+
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model trained on the label table."""
     docs = tables.read_table(spark, folder, "documents").select("doc_id", "text")
