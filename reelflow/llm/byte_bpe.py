@@ -25,7 +25,6 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +132,8 @@ def repeated_words(docs: DataFrame, text_col: str = "text", sample_docs: int = S
 
 def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_col: str = "text",
                      keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and ``ids`` (array of int) of every row.
+    """The columns ``keep``, ``ids`` (array of int) and ``packed`` (the ids as
+    little-endian 32-bit integers) of every row.
 
     Special tokens are read as ordinary text.
     """
@@ -195,14 +195,15 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
             ends = np.cumsum([0, *map(len, done)])
             flat = np.concatenate(done) if done else np.empty(0, "<i4")
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], ids], names=[*keep, "ids"])
+            packed = pa.array([i.astype("<i4").tobytes() for i in done], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], ids, packed], names=[*keep, "ids", "packed"])
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     lead = f"{kept}, " if keep else ""
     streams = docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(
         split, f"{lead}stream binary, words array<string>")
     folded = streams.select(*keep, "stream", fold_words(F.col("words"), ranks).alias("folded"))
-    return folded.mapInArrow(complete, f"{lead}ids array<int>")
+    return folded.mapInArrow(complete, f"{lead}ids array<int>, packed binary")
 
 
 def round_trip_job(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
@@ -211,13 +212,7 @@ def round_trip_job(spark: SparkSession, folder: str, rank_file: str | None = Non
     encoded = encode_documents(spark, tables.read_table(spark, folder, "documents"), path)
     ranks = vocabulary.parse_ranks(vocabulary.read_bytes(path))
 
-    @F.pandas_udf("string")
-    def ids_sha256(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from hashlib import sha256
-        for ids in batches:
-            yield pd.Series([sha256(np.asarray(i, dtype="<u4").tobytes()).hexdigest() for i in ids], dtype=object)
-
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
                           F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 

@@ -108,9 +108,10 @@ class WordEncoder:
 
     For tokenizers that drop white space and never look across it, so that a
     text's ids are those of its words in turn.  A mark after an ASCII letter
-    always starts a piece of its own, so it is cut off to meet fewer words.
+    always starts a piece of its own, so a word ending in one is put together
+    from the word without it and the mark.
     """
-    _CUT = re.compile(rb"(?<=[a-z])(?=[.,!?;:])")
+    _MARKED = re.compile(rb".*[a-z][.,!?;:]", re.DOTALL)
 
     def __init__(self, tokenizer_json: bytes, id_type: str):
         from tokenizers import Tokenizer
@@ -119,10 +120,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as ``id_type`` bytes."""
-        split = [self._CUT.sub(b" ", t.encode("utf-8", "replace").lower()).split() for t in texts]
+        split = [t.encode("utf-8", "replace").lower().split() for t in texts]
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
+        unknown = set().union(*split).difference(self.known)
+        marked = {w for w in unknown if self._MARKED.fullmatch(w)}
+        new = list((unknown - marked).union(*[(w[:-1], w[-1:]) for w in marked]).difference(self.known))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             encoded = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True,
@@ -133,6 +136,8 @@ class WordEncoder:
             begins = np.searchsorted(owner, np.arange(len(part)), side="left")
             for word, a, b in zip(part, begins.tolist(), ends.tolist()):
                 self.known[word] = ids[a:b].tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
