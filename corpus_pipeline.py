@@ -35,7 +35,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document of the mix: ``doc_id, source, ids, n_tokens``."""
     ranks = vocabulary.vocabulary_path("byte_bpe_multi_50k.tiktoken")
     encoded = byte_bpe.encode_documents(spark, docs, ranks, keep=("doc_id", "source"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return encoded.drop("packed").withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
