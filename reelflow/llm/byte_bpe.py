@@ -36,7 +36,7 @@ from reelflow.sources import tables
 #: Maps in the rank table; a power of two.
 SLOTS = 1 << 14
 #: Documents from which repeated words are taken, at most (about).
-SAMPLE_DOCS = 24_000
+SAMPLE_DOCS = 10_000
 #: A fold takes time in proportion to the square of a word's length; longer
 #: words (in bytes) are merged by the tokenizer library.
 LONGEST_FOLD = 200
