@@ -54,14 +54,14 @@ def names_with_job(crew: str | Column, job: str, sep: str = SEP) -> Column:
     """Join the names of crew members whose ``job`` equals ``job`` exactly.
 
     A non-empty crew without such a member gives ``''``; a NULL or empty crew
-    gives NULL.  The selection indexes the ``job`` leaf by position so that
-    only the ``name`` and ``job`` leaves of the crew are read.
+    gives NULL.  The ``name`` and ``job`` leaves are walked side by side, so
+    only they are read and the time grows in proportion to the crew.
     """
     c = _col(crew)
     names = c.getField("name")
     jobs = c.getField("job")
-    picked = F.filter(names, lambda _, i: F.get(jobs, i) == F.lit(job))
-    return F.when(F.array_size(names) > 0, F.array_join(picked, sep, ""))
+    picked = F.zip_with(names, jobs, lambda n, j: F.when(j == F.lit(job), F.coalesce(n, F.lit(""))))
+    return F.when(F.array_size(names) > 0, F.array_join(picked, sep))
 
 
 def element_count(array: str | Column, leaf: str | None = "name") -> Column:

@@ -1,4 +1,4 @@
-"""Column layout, deduplication and row filters."""
+"""Deduplication and row filters."""
 
 from __future__ import annotations
 
@@ -12,20 +12,6 @@ from pyspark.sql import types as T
 from reelflow.functions.values import filled_count
 
 
-def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop the listed columns, ignoring names the frame does not have."""
-    present = [c for c in columns if c in df.columns]
-    return df.drop(*present)
-
-
-def reorder_columns(df: DataFrame, first: Sequence[str]) -> DataFrame:
-    """Listed columns that exist come first, in list order; the rest follow
-    in their earlier order."""
-    lead = [c for c in first if c in df.columns]
-    rest = [c for c in df.columns if c not in lead]
-    return df.select(*lead, *rest)
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str | Column,
                    tiebreak: Sequence[str | Column] = ()) -> DataFrame:
     """Keep one row per key: the row with the greatest ``order_by``.

@@ -50,13 +50,12 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).unionByName(b.exceptAll(a)).isEmpty()
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node: the smallest node reachable
     from it.  ``nodes`` has ``node``; ``edges`` has ``src, dst``."""
     config.ensure_checkpoint_dir(spark)
     e = _normalise(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         if _same(nxt, e):
             e = nxt
@@ -71,7 +70,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
 
 def bfs_levels(spark: SparkSession, members: DataFrame, source, group: str = "group",
-               member: str = "member", max_levels: int = 10_000) -> DataFrame:
+               member: str = "member") -> DataFrame:
     """``(member, degree)`` for every member reachable from ``source``: the
     least number of shared groups on a path (0 for the source)."""
     config.ensure_checkpoint_dir(spark)
@@ -80,7 +79,7 @@ def bfs_levels(spark: SparkSession, members: DataFrame, source, group: str = "gr
     visited = frontier.withColumn("degree", F.lit(0))
     used_groups = m.limit(0).select("g")
     level = 0
-    while level < max_levels and not frontier.isEmpty():
+    while not frontier.isEmpty():
         groups = (m.join(frontier, "p", "left_semi").select("g").distinct()
                    .join(used_groups, "g", "left_anti").checkpoint())
         reached = m.join(groups, "g", "left_semi").select("p").distinct()

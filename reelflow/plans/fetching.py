@@ -76,8 +76,11 @@ def land_fetched_records_job(spark: SparkSession, folder: str) -> DataFrame:
     (which replaces the previous content for its readers) and read it back
     as ``(movie_id, line)``."""
     table = config.table_location(spark, folder, "landed_records")
-    landing.land_bodies(_outcomes(spark, folder), versions.new_version(table))
-    return landing.read_landed_lines(spark, versions.latest_version(spark, table))
+    recorded_at = config.run_location(spark, "land_fetched_records") + "/outcomes"
+    _outcomes(spark, folder).write.parquet(recorded_at)
+    recorded = spark.read.parquet(recorded_at)
+    landing.land_bodies(recorded, versions.new_version(table))
+    return landing.read_landed_lines(spark, versions.latest_version(spark, table), recorded)
 
 
 def resume_fetch_after_stop_job(spark: SparkSession, folder: str, chunks: int = 4,

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from reelflow import config
 from reelflow.functions import nested, values
 from reelflow.operators import cleaning
-from reelflow.schema import (CLEAN_ORDER, COMPLETENESS_COLUMNS, FLAT_COLUMNS, NUMERIC_FIELDS,
+from reelflow.schema import (CLEAN_COLUMNS, COMPLETENESS_COLUMNS, FLAT_COLUMNS, NUMERIC_FIELDS,
                              REPAIRED_COLUMNS, SEP, UNUSED_FIELDS)
 from reelflow.sources import tables, versions
 
@@ -100,7 +100,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     NULLs.  Directors are crew whose job is exactly ``Director``.  Numbers
     become doubles, release dates are parsed strictly.  Text is not trimmed.
     """
-    df = cleaning.drop_columns(records, UNUSED_FIELDS)
+    df = records.drop(*UNUSED_FIELDS)
     credits = _credit_columns(df)
     num = {f: (values.to_double(F.col(f)) if f in df.columns else F.lit(None).cast("double"))
            for f in NUMERIC_FIELDS}
@@ -209,8 +209,11 @@ def released_only(df: DataFrame) -> DataFrame:
 def passes_quality() -> Column:
     """The id/title, completeness and release rules as one predicate on a
     repaired row."""
+    others = [c for c in COMPLETENESS_COLUMNS if c != "director"]
+    # A record with a crew has a director text, so the text need not be built.
+    has_director = (F.col("crew_size") > 0) | F.col("director").isNotNull()
     rule = (F.col("id").isNotNull() & ~F.isnan(F.col("id")) & F.col("title").isNotNull()
-            & (values.filled_count(COMPLETENESS_COLUMNS) >= MIN_FILLED)
+            & (values.filled_count(others) + has_director.cast("int") >= MIN_FILLED)
             & (F.col("status") == F.lit(RELEASED)))
     return F.coalesce(rule, F.lit(False))
 
@@ -235,7 +238,7 @@ def filter_quality(repaired: DataFrame) -> DataFrame:
 
 def finalize(df: DataFrame) -> DataFrame:
     """Published column order."""
-    return cleaning.reorder_columns(df, CLEAN_ORDER)
+    return df.select(*CLEAN_COLUMNS)
 
 
 def clean(records: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ counts come from observations on the writes themselves, not extra passes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +29,7 @@ from reelflow.sources.fetch import replay_fetch
 
 #: Datasets the report produces from the clean table, by name.
 DATASETS = {
-    "highest_revenue": reports.highest_revenue,
-    "highest_budget": reports.highest_budget,
-    "highest_profit": reports.highest_profit,
-    "lowest_profit": reports.lowest_profit,
-    "highest_roi": reports.highest_roi,
-    "lowest_roi": reports.lowest_roi,
-    "most_voted": reports.most_voted,
-    "highest_rated": reports.highest_rated,
-    "lowest_rated": reports.lowest_rated,
-    "most_popular": reports.most_popular,
+    **{name: partial(reports.rank_movies, ranking=ranking) for name, ranking in reports.RANKINGS.items()},
     "search_scifi_action_actor": reports.search_scifi_action_actor,
     "search_actor_director": reports.search_actor_director,
     "franchise_vs_standalone": reports.franchise_vs_standalone,

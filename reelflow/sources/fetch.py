@@ -34,6 +34,8 @@ from reelflow.functions.shipping import ship_by_value
 
 #: Attempts per key before giving up.
 MAX_ATTEMPTS = 6
+#: Pause before a live request is repeated, in seconds.
+RETRY_DELAY_S = 2.0
 #: The catalogue's "no such record" code inside an error object.
 NOT_FOUND_CODE = 34
 NOT_FOUND = "Movie not found"
@@ -42,22 +44,28 @@ GAVE_UP = "Max retries reached."
 OUTCOME_SCHEMA = "movie_id bigint, ok boolean, body string, error string, attempts int"
 
 
-def is_json(body: Column) -> Column:
-    """True when the text is one valid JSON value.
+def read_reply(body: str | None) -> str | None:
+    """What a reply's text is: None if it is not one valid JSON value (NaN
+    counts as a number), ``not_found`` for an object whose ``status_code`` is
+    the number 34, else ``ok``."""
+    try:
+        parsed = json.loads(body) if body is not None else None
+    except (ValueError, RecursionError):
+        return None
+    if body is None:
+        return None
+    code = parsed.get("status_code") if isinstance(parsed, dict) else None
+    return "not_found" if not isinstance(code, bool) and code == NOT_FOUND_CODE else "ok"
 
-    Objects are checked with the JSON reader, which accepts ``NaN`` as a
-    number the way the catalogue writes it; other values (arrays, scalars)
-    with the variant parser.
-    """
-    parsed = F.from_json(body, "status_code string, _corrupt_record string",
-                         {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    as_object = parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
-    return F.coalesce(as_object | F.try_parse_json(body).isNotNull(), F.lit(False))
 
+def reply_kind(body: Column) -> Column:
+    """``read_reply`` of every text.  Spark's JSON functions accept single
+    quotes and trailing text, so the strict test runs in Arrow batches."""
+    @F.pandas_udf("string")
+    def kind(bodies: pd.Series) -> pd.Series:
+        return bodies.map(read_reply).astype(object)
 
-def status_code(body: Column) -> Column:
-    """The ``status_code`` member of a JSON object reply, as text."""
-    return F.from_json(body, "status_code string").getField("status_code")
+    return kind(body)
 
 
 def _first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -77,14 +85,9 @@ def classify_replies(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
         replies.filter(F.col("attempt").between(1, max_attempts))
                .select("movie_id", "attempt", "response_id", "http_status", "body", "received_at"),
         ["movie_id", "attempt"], [F.col("response_id").asc()])
-    failed = (F.col("http_status").isNull() | (F.col("http_status") >= 400)
-              | ~is_json(F.col("body")))
-    code = status_code(F.col("body"))
-    not_found = code.isNotNull() & (code.try_cast("double") == float(NOT_FOUND_CODE))
-    verdict = (F.when(failed, F.lit("fail"))
-                .when(F.coalesce(not_found, F.lit(False)), F.lit("not_found"))
-                .otherwise(F.lit("ok")))
-    return first.withColumn("verdict", verdict)
+    answered = F.col("http_status") < 400
+    kinds = first.withColumn("kind", reply_kind(F.when(answered, F.col("body"))))
+    return kinds.withColumn("verdict", F.coalesce("kind", F.lit("fail"))).drop("kind")
 
 
 def replay_fetch(keys: DataFrame, replies: DataFrame, max_attempts: int = MAX_ATTEMPTS,
@@ -147,15 +150,6 @@ def redact(text: str, secrets: tuple[str, ...] = ()) -> str:
     return text
 
 
-def _valid_json(body: str | None) -> tuple[bool, object]:
-    if body is None:
-        return False, None
-    try:
-        return True, json.loads(body)
-    except ValueError:
-        return False, None
-
-
 def fetch_one(key: int, transport: Transport, max_attempts: int = MAX_ATTEMPTS,
               delay_s: float = 0.0, retry_statuses: tuple[int, ...] | None = None,
               secrets: tuple[str, ...] = ()) -> dict:
@@ -171,15 +165,14 @@ def fetch_one(key: int, transport: Transport, max_attempts: int = MAX_ATTEMPTS,
         except OSError:
             reply = None
         if reply is not None and reply.status is not None and reply.status < 400:
-            valid, parsed = _valid_json(reply.body)
-            if valid:
-                if isinstance(parsed, dict) and parsed.get("status_code") == NOT_FOUND_CODE:
+            kind = read_reply(reply.body)
+            if kind:
+                if kind == "not_found":
                     return {"movie_id": key, "ok": False, "body": None, "error": NOT_FOUND, "attempts": attempt}
                 return {"movie_id": key, "ok": True, "body": reply.body, "error": None, "attempts": attempt}
         elif (reply is not None and reply.status is not None and retry_statuses is not None
               and reply.status not in retry_statuses):
-            valid, parsed = _valid_json(reply.body)
-            if valid and isinstance(parsed, dict) and parsed.get("status_code") == NOT_FOUND_CODE:
+            if read_reply(reply.body) == "not_found":
                 return {"movie_id": key, "ok": False, "body": None, "error": NOT_FOUND, "attempts": attempt}
             return {"movie_id": key, "ok": False, "body": None,
                     "error": redact(f"HTTP {reply.status}", secrets), "attempts": attempt}
@@ -189,7 +182,7 @@ def fetch_one(key: int, transport: Transport, max_attempts: int = MAX_ATTEMPTS,
 
 
 def http_fetch(keys: DataFrame, transport_factory: Callable[[], Transport], partitions: int = 8,
-               max_attempts: int = MAX_ATTEMPTS, delay_s: float = 0.0,
+               max_attempts: int = MAX_ATTEMPTS, delay_s: float = RETRY_DELAY_S,
                retry_statuses: tuple[int, ...] | None = None, secrets: tuple[str, ...] = (),
                key: str = "movie_id") -> DataFrame:
     """Fetch every distinct non-NULL key from a live API on the executors.
@@ -215,7 +208,8 @@ def http_fetch(keys: DataFrame, transport_factory: Callable[[], Transport], part
     return wanted.mapInPandas(run, OUTCOME_SCHEMA)
 
 
-def http_transport(base_url: str, api_key: str, timeout_s: float = 10.0) -> Transport:
+def http_transport(base_url: str, api_key: str, timeout_s: float = 10.0,
+                   language: str = "en-US") -> Transport:
     """A transport that GETs ``{base_url}/movie/{key}`` with credits appended,
     using only the standard library."""
     import urllib.error
@@ -223,7 +217,7 @@ def http_transport(base_url: str, api_key: str, timeout_s: float = 10.0) -> Tran
     import urllib.request
 
     def call(key: int, attempt: int) -> Reply:
-        q = urllib.parse.urlencode({"api_key": api_key, "append_to_response": "credits"})
+        q = urllib.parse.urlencode({"api_key": api_key, "language": language, "append_to_response": "credits"})
         url = f"{base_url.rstrip('/')}/movie/{int(key)}?{q}"
         try:
             with urllib.request.urlopen(url, timeout=timeout_s) as r:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,12 +29,18 @@ def land_bodies(outcomes: DataFrame, path: str) -> None:
     write_jsonl(outcomes.filter(F.col("ok")).select(F.col("body").alias("line")), path)
 
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The landed folder as ``(movie_id, line)``; the key is the record's own
-    ``id`` member."""
-    text = spark.read.text(path)
-    return text.select(F.get_json_object("value", "$.id").cast("bigint").alias("movie_id"),
-                       F.col("value").alias("line"))
+def read_landed_lines(spark: SparkSession, path: str, outcomes: DataFrame) -> DataFrame:
+    """The landed folder as ``(movie_id, line)``.
+
+    A body need not name its own id, so the key comes from the recorded
+    ``outcomes`` the folder was written from.  Keys with equal bodies each get
+    one of the equal lines.
+    """
+    turn = F.row_number().over(Window.partitionBy("line").orderBy("key"))
+    text = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.lit(0).alias("key"))
+    fetched = outcomes.filter("ok").select(F.col("body").alias("line"), F.col("movie_id").alias("key"))
+    return (text.withColumn("turn", turn).drop("key").join(fetched.withColumn("turn", turn), ["line", "turn"])
+                .select(F.col("key").alias("movie_id"), "line"))
 
 
 def parse_records(lines: DataFrame, column: str = "line", with_fetched_at: bool = True) -> DataFrame:

@@ -28,6 +28,11 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sub-folder names of ``path`` starting with ``prefix``, sorted."""
     p, fs = _fs(spark, path)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.sources import versions
 from reelflow.streaming.sources import stream_table
 
 ProjectFn = Callable[[DataFrame], DataFrame]
@@ -38,11 +39,9 @@ def run_projection_stream(source: DataFrame, project: ProjectFn, out: str, check
 def read_projection(spark: SparkSession, out: str, project: ProjectFn, source_schema) -> DataFrame:
     """The committed rows of a projection folder."""
     schema = project(spark.createDataFrame([], source_schema)).schema
-    try:
-        return spark.read.schema(schema).parquet(out)
-    except Exception:
-        # No batch has been committed yet.
+    if not versions.is_folder(spark, out):  # no batch has been committed yet
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out)
 
 
 def _hour(c: str):

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelflow.sources import versions
 from reelflow.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of its Parquet files.
 
-    The schema comes from the table as it stands (streams need it fixed up
-    front); new files matching the table's name are picked up as they land.
+    A table may be one file or a folder of part files; new part files are
+    picked up as they land.  The schema comes from the table as it stands
+    (streams need it fixed up front).
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    if versions.is_folder(spark, path):
+        return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

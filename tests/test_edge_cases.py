@@ -106,7 +106,7 @@ def test_lowest_lists_put_unknown_first(spark):
 
 def test_low_min_budget_keeps_rows_without_roi(spark):
     df = spark.createDataFrame([(1.0, 5.0, 20.0)], "id double, budget_musd double, revenue_musd double")
-    got = reports.highest_roi(df, min_budget=1).first()
+    got = reports.rank_movies(df, reports.Ranking("roi", at_least=("budget_musd", 1))).first()
     assert got is not None and got["roi"] is None
 
 

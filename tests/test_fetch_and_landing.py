@@ -102,15 +102,16 @@ def test_resumable_fetch_survives_stops(spark, tmp_path):
 
 
 def test_landing_round_trip(spark, tmp_path):
-    bodies = ['{"id": 7, "title": "Ünïcode 東京"}', '{"id": 8, "title": "x"}']
+    bodies = ['{"id": 7, "title": "Ünïcode 東京"}', '{"id": 8, "title": "x"}', '{"id": NaN}']
     outcomes = spark.createDataFrame([(7, True, bodies[0], None, 1), (8, True, bodies[1], None, 1),
-                                      (9, False, None, "Movie not found", 1)], fetch.OUTCOME_SCHEMA)
+                                      (9, False, None, "Movie not found", 1), (10, True, bodies[2], None, 1),
+                                      (11, True, bodies[2], None, 1)], fetch.OUTCOME_SCHEMA)
     path = str(tmp_path / "landed")
     landing.land_bodies(outcomes, path)
-    got = {r["movie_id"]: r["line"] for r in landing.read_landed_lines(spark, path).collect()}
-    assert got == {7: bodies[0], 8: bodies[1]}
+    got = {r["movie_id"]: r["line"] for r in landing.read_landed_lines(spark, path, outcomes).collect()}
+    assert got == {7: bodies[0], 8: bodies[1], 10: bodies[2], 11: bodies[2]}
     recs = landing.read_records(spark, path)
-    assert sorted(r["title"] for r in recs.collect()) == ["x", "Ünïcode 東京"]
+    assert sorted(r["title"] for r in recs.collect() if r["title"]) == ["x", "Ünïcode 東京"]
 
 
 def test_line_verdicts():
@@ -134,7 +135,13 @@ def test_classify_lines_in_spark(spark):
     assert got == ["blank", "ok", "malformed"]
 
 
-def test_is_json_accepts_nan_objects_and_scalars(spark):
-    df = spark.createDataFrame([('{"a": NaN}',), ('{"a": 1',), ("<html>",), ("[1, 2]",), (None,)], "b string")
-    got = [r[0] for r in df.select(fetch.is_json(F.col("b"))).collect()]
-    assert got == [True, False, False, True, False]
+def test_replies_must_be_one_json_value(spark):
+    """Replay and live fetch read made-up replies alike."""
+    replies = {'{"a": NaN}': "ok", "NaN": "ok", "[NaN]": "ok", "[1, 2]": "ok", '{"status_code": "34"}': "ok",
+               '{"status_code": 34}': "not_found", '{"a": 1': None, "<html>": None, "{'id': 1}": None,
+               '{"id": 1} x': None, '{"id": 1}{"id": 2}': None, "": None, None: None}
+    df = spark.createDataFrame([(b,) for b in replies], "b string")
+    assert {r.b: r.k for r in df.select("b", fetch.reply_kind(F.col("b")).alias("k")).collect()} == replies
+    for body, kind in replies.items():
+        live = fetch.fetch_one(1, lambda key, attempt: fetch.Reply(200, body), max_attempts=1)
+        assert (live["ok"], live["error"] == fetch.NOT_FOUND) == (kind == "ok", kind == "not_found")

@@ -117,7 +117,7 @@ def test_plans(spark, data_dir):
     schema = [line for line in formatted.split("\n") if line.startswith("ReadSchema")][0]
     assert "cast:array<struct<name:string>>" in schema
     assert "character" not in schema and "profile_path" not in schema
-    assert "TakeOrderedAndProject" in _plan(reports.highest_revenue(clean))
+    assert "TakeOrderedAndProject" in _plan(reports.rank_movies(clean, reports.RANKINGS["highest_revenue"]))
     assert "TakeOrderedAndProject" in _plan(reports.director_success(clean))
 
 

@@ -127,3 +127,14 @@ def test_components_on_table_match_union_find(spark, data_dir):
                     stack.append(y)
     got = {r["person_id"]: r["component_id"] for r in network.collaboration_components_job(spark, folder).collect()}
     assert got == want
+
+
+def test_streams_read_tables_of_several_files(spark, data_dir, tmp_path):
+    """A table stored as a folder of part files gives the same monitors."""
+    from reelflow.streaming import monitors
+    single = f"{data_dir}/sf0.001"
+    for table in ("movie_records", "api_responses"):
+        spark.read.parquet(f"{single}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (monitors.stream_hourly_fetch_counts_job, monitors.stream_api_failures_job):
+        rows = sorted(job(spark, single).collect())
+        assert rows and sorted(job(spark, str(tmp_path)).collect()) == rows
