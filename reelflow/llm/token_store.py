@@ -103,42 +103,49 @@ class EliasFano:
 # Encoding
 # --------------------------------------------------------------------------
 
-class WordEncoder:
-    """Encodes texts word by word and remembers words it has seen.
+class WordEncoder(dict):
+    """Encodes texts word by word; holds the ids of words it has seen.
 
-    For tokenizers that drop white space and never look across it, so that a
-    text's ids are those of its words in turn.  A mark after an ASCII letter
-    always starts a piece of its own, so a word ending in one is put together
-    from the word without it and the mark.
+    For byte-level tokenizers that drop white space, never look across it and
+    put letters and marks into pieces of their own.  A word of lower-case Latin
+    letters is then one piece and goes straight to the merge model; marks after
+    it are looked up as a word.  All other words take the tokenizer's full way.
     """
-    _MARKED = re.compile(rb".*[a-z][.,!?;:]", re.DOTALL)
+    _LETTERS = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+"
+    _PLAIN = re.compile(_LETTERS)
+    #: The apostrophe is missing, as it may start a piece with letters.
+    _MARKED = re.compile(rb"(" + _LETTERS + rb")([!-&(-/:-@\[-`{-~]+)")
 
     def __init__(self, tokenizer_json: bytes, id_type: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-        self.id_type, self.known = id_type, {}
+        self.merge = self.tokenizer.model.tokenize
+        width = np.dtype(id_type).itemsize
+        self.packed = [i.to_bytes(width, "little") for i in range(self.tokenizer.get_vocab_size())]
+        # The characters that stand for the two bytes of letters such as "é".
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.characters = {}
+        for letter in map(chr, range(0xC0, 0x100)):
+            self.characters |= zip(letter.encode(), byte_level.pre_tokenize_str(letter)[0][0])
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._PLAIN.fullmatch(word):
+            pieces = self.merge(word.decode("latin-1").translate(self.characters))
+            ids = b"".join([self.packed[piece.id] for piece in pieces])
+        elif marked := self._MARKED.fullmatch(word):
+            ids = self[marked[1]] + self[marked[2]]
+        else:
+            encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
+            ids = b"".join([self.packed[i] for i in encoded.ids])
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as ``id_type`` bytes."""
-        split = [t.encode("utf-8", "replace").lower().split() for t in texts]
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        unknown = set().union(*split).difference(self.known)
-        marked = {w for w in unknown if self._MARKED.fullmatch(w)}
-        new = list((unknown - marked).union(*[(w[:-1], w[-1:]) for w in marked]).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            encoded = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True,
-                                            add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype=self.id_type)
-            owner = np.array([-1 if w is None else w for w in encoded.word_ids], dtype=np.int64)
-            ends = np.searchsorted(owner, np.arange(len(part)), side="right")
-            begins = np.searchsorted(owner, np.arange(len(part)), side="left")
-            for word, a, b in zip(part, begins.tolist(), ends.tolist()):
-                self.known[word] = ids[a:b].tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        """The ids of each text, packed."""
+        if len(self) > MAX_KNOWN_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, t.encode("utf-8", "replace").lower().split())) for t in texts]
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, width: int = 2,
