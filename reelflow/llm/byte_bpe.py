@@ -1,18 +1,18 @@
 """Byte-level BPE in Spark's higher-order functions.
 
-A word (one match of the split pattern) is an array of byte strings.  A fold
+A word (one match of the split pattern) is an array of its bytes' ids.  A fold
 over the array joins, step by step, the neighbours whose union has the lowest
-rank, until no union has one.  The ranks are one array literal: a table of
-small maps, each piece in the map its checksum points to.  Decoding looks
-every id up in a literal array of pieces and joins them.
+rank, until no union has one.  The ranks are one literal, a hash table over
+pairs of tokens.  Decoding looks every id up in a literal array of pieces and
+joins them.
 
 Only distinct words are folded.  Words that occur repeatedly in a bounded
 sample of the documents are folded once and their ids handed to all tasks;
-every other word is folded with its document, once however often it occurs
-there.  Which words are folded ahead saves work and does not change any id.
+every other word is folded by each task that meets it, once however often it
+occurs there (up to a bounded number of words, then again).  Which words are folded ahead saves work and does not change any id.
 
-Byte strings are held as text with one character per byte (ISO 8859-1), the
-form in which Spark joins and looks up pieces quickly.
+For decoding, pieces are held as text with one character per byte (ISO
+8859-1), the form in which Spark joins them quickly.
 
 Defined results: a NULL text is encoded like an empty one, to no ids; repeated
 rows get equal ids; an empty table gives an empty result.
@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from zlib import crc32
+from dataclasses import dataclass
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,26 +34,64 @@ from reelflow.functions.shipping import ship_by_value
 from reelflow.llm import vocabulary
 from reelflow.sources import tables
 
-#: Maps in the rank table; a power of two.
-SLOTS = 1 << 14
+#: Slots of the rank map; a power of two.
+SLOTS = 1 << 16
 #: Documents from which repeated words are taken, at most (about).
 SAMPLE_DOCS = 10_000
 #: A fold takes time in proportion to the square of a word's length; longer
 #: words (in bytes) are merged by the tokenizer library.
 LONGEST_FOLD = 200
+#: A power of two above the parts that a folded word can have.
+PLACES = 256
+#: Words a task remembers as folded, about, before it starts afresh.
+LISTED_WORDS = 300_000
 
 
 # --------------------------------------------------------------------------
 # The fold
 # --------------------------------------------------------------------------
 
-def rank_table(ranks: dict[bytes, int]) -> Column:
-    """The ranks as an array of maps, folded into one literal when planning."""
-    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
-    for token, rank in ranks.items():
-        piece = token.decode("latin-1")
-        slots[crc32(piece.encode()) % SLOTS][piece] = rank
-    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+@dataclass(frozen=True)
+class RankMap:
+    """Ranks of the unions of two tokens, as one literal of the plan.
+
+    A pair of token ids makes one number, its key.  The literal is a perfect
+    hash table: an array of slots, each ``[size, entry, entry, ...]`` with its
+    keys at different places modulo ``size``.  An entry is key and rank in one
+    number.  ``none``, the rank of pairs without union, is above all others.
+    """
+    table: Column
+    none: int
+
+    @classmethod
+    def literal(cls, ranks: dict[bytes, int]) -> RankMap:
+        none = (max(ranks.values(), default=0) + 2) | 1
+        slots: list[dict[int, int]] = [{} for _ in range(SLOTS)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    key = (left + 1) * none + right
+                    slots[key % SLOTS][key] = key * none + rank
+        table = []
+        for slot in slots:
+            size = next(n for n in count(1) if len({key % n for key in slot}) == len(slot))
+            places = {key % size: entry for key, entry in slot.items()}
+            table.append([size, *(places.get(i, 0) for i in range(size))])
+        return cls(F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>"), none)
+
+    def bound(self, table: Column) -> RankMap:
+        return RankMap(table, self.none)
+
+    def union(self, left: Column, right: Column) -> Column:
+        """The rank of two neighbours' union, which is also its id."""
+        def look_up(key: Column) -> Column:
+            slot = F.get(self.table, key.bitwiseAND(F.lit(SLOTS - 1)).cast("int"))
+            entry = _with(slot, lambda s: F.get(s, (key % F.get(s, F.lit(0)) + 1).cast("int")))
+            return _with(entry - key * self.none,
+                         lambda rank: F.when((rank >= 0) & (rank < self.none), rank).otherwise(F.lit(self.none)))
+
+        return _with((left + 1) * self.none + right, look_up)
 
 
 def _with(value: Column, use) -> Column:
@@ -60,48 +99,45 @@ def _with(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _rank(piece: Column, table: Column) -> Column:
-    slot = F.crc32(piece).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-    return F.try_element_at(F.get(table, slot), piece)
-
-
-def fold_word(word: Column, table: Column) -> Column:
-    """Ids of one word, given as text with one character per byte.
+def fold_word(word: Column, ranks: RankMap) -> Column:
+    """Ids of one word, given as an array of the ids of its bytes.
 
-    The fold carries the word's parts and, for every two neighbours, the rank
-    of their union (NULL: none).
+    The fold carries the word's parts between two end marks and, for every two
+    neighbours, the rank of their union.
     """
-    def join_at(state: Column, at: Column) -> Column:
+    end = F.array(F.lit(ranks.none - 1).cast("bigint"))
+
+    def join_at(state: Column, union: Column, at: Column) -> Column:
         parts, unions = state["parts"], state["unions"]
+        return F.struct(
+            F.concat(F.slice(parts, 1, at - 1), F.array(union), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
+            F.concat(F.slice(unions, 1, at - 2),
+                     F.array(ranks.union(F.get(parts, at - 2), union), ranks.union(union, F.get(parts, at + 1))),
+                     F.slice(unions, at + 2, F.size(parts))).alias("unions"))
 
-        def joined(union: Column) -> Column:
-            before = F.filter(F.array(F.concat(F.get(parts, at - 2), union)), lambda p: p.isNotNull())
-            after = F.filter(F.array(F.concat(union, F.get(parts, at + 1))), lambda p: p.isNotNull())
-            rank = lambda p: _rank(p, table)
-            return F.struct(
-                F.concat(F.slice(parts, 1, at - 1), F.array(union), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                F.concat(F.slice(unions, 1, F.greatest(at - 2, F.lit(0))), F.transform(before, rank),
-                         F.transform(after, rank), F.slice(unions, at + 2, F.size(parts))).alias("unions"))
+    def step(state: Column, _: Column) -> Column:
+        # Rank and place in one number: the least is the first of the lowest.
+        placed = F.transform(state["unions"], lambda rank, i: rank * PLACES + i)
 
-        return _with(F.concat(F.get(parts, at - 1), F.get(parts, at)), joined)
+        def join(best: Column) -> Column:
+            union, at = F.shiftright(best, PLACES.bit_length() - 1), best.bitwiseAND(F.lit(PLACES - 1)).cast("int") + 1
+            return F.when(best >= ranks.none * PLACES, state).otherwise(
+                _with(at, lambda i: _with(union, lambda u: join_at(state, u, i))))
 
-    def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state["unions"], F.array_min(state["unions"])).cast("int")
-        return _with(best, lambda at: F.when(at.isNull(), state).otherwise(join_at(state, at)))
-
-    letters = F.split(word, "")
-    pairs = F.transform(F.slice(letters, 2, F.length(word)),
-                        lambda b, i: _with(F.concat(F.get(letters, i), b), lambda p: _rank(p, table)))
-    start = F.struct(letters.alias("parts"), pairs.alias("unions"))
-    steps = F.slice(letters, 2, F.length(word))
-    merged = F.aggregate(steps, start, step, lambda s: F.transform(s["parts"], lambda p: _rank(p, table)))
-    # A word that is a token itself needs no merging.
-    return _with(_rank(word, table), lambda r: F.when(r.isNotNull(), F.array(r)).otherwise(merged))
+        return _with(F.array_min(placed), join)
+
+    def start(parts: Column) -> Column:
+        unions = F.transform(F.slice(parts, 2, F.size(parts)), lambda p, i: ranks.union(F.get(parts, i), p))
+        return F.struct(parts.alias("parts"), unions.alias("unions"))
+
+    return F.aggregate(F.slice(word, 2, F.size(word)), _with(F.concat(end, word.cast("array<bigint>"), end), start), step,
+                       lambda s: F.slice(s["parts"], 2, F.size(s["parts"]) - 2).cast("array<int>"))
 
 
 def fold_words(words: Column, ranks: dict[bytes, int]) -> Column:
     """Ids of every word of an array."""
-    return _with(rank_table(ranks), lambda table: F.transform(words, lambda w: fold_word(w, table)))
+    rank_map = RankMap.literal(ranks)
+    return _with(rank_map.table, lambda table: F.transform(words, lambda w: fold_word(w, rank_map.bound(table))))
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -119,15 +155,28 @@ def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
 # --------------------------------------------------------------------------
 
 def repeated_words(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """``word`` (one character per byte): the words that occur more than once
-    in about ``sample_docs`` documents."""
+    """``word``: the words that occur more than once in about ``sample_docs``
+    documents."""
     share = min(1.0, sample_docs / max(1, docs.count()))
     picked = docs.filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     words = picked.select(F.explode(F.regexp_extract_all(text_col, F.lit("(?U)" + vocabulary.SPLIT_PATTERN), F.lit(0)))
                            .alias("word"))
     often = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    return (often.select(F.decode(F.encode("word", "UTF-8"), "ISO-8859-1").alias("word"))
-                 .filter(F.length("word") <= LONGEST_FOLD))
+    return often.select("word").filter(F.octet_length("word") <= LONGEST_FOLD)
+
+
+def byte_array(word: Column, byte_ids: np.ndarray) -> Column:
+    """The ids of a word's bytes."""
+    letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
+    return F.transform(letters, lambda b: F.get(F.array(*map(F.lit, byte_ids.tolist())), F.ascii(b)))
+
+
+def word_arrays(rows: list[list[bytes]], byte_ids: np.ndarray) -> pa.ListArray:
+    """Every row's words as arrays of the ids of their bytes."""
+    words = [w for row in rows for w in row]
+    letters = byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    ends = lambda parts: pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+    return pa.ListArray.from_arrays(ends(rows), pa.ListArray.from_arrays(ends(words), pa.array(letters, pa.int32())))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_col: str = "text",
@@ -139,25 +188,33 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
     """
     content = vocabulary.read_bytes(rank_file)
     ranks = vocabulary.parse_ranks(content)
+    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
     ahead = repeated_words(docs, text_col)
-    folded = ahead.select("word", F.get(fold_words(F.array("word"), ranks), F.lit(0)).alias("ids")).toPandas()
-    known_words = spark.sparkContext.broadcast(
-        {w.encode("latin-1").decode(): np.asarray(ids, dtype="<i4").tobytes()
-         for w, ids in zip(folded["word"], folded["ids"])})
+    folded = ahead.select("word", F.get(fold_words(F.array(byte_array(F.col("word"), byte_ids)), ranks), F.lit(0))
+                          .alias("ids")).toPandas()
+    known = {w: np.asarray(ids, dtype="<i4").tobytes() for w, ids in zip(folded["word"], folded["ids"])}
+    # A word that is a token itself needs no merging.
+    known |= {w: rank.to_bytes(4, "little") for token, rank in ranks.items()
+              if "\ufffd" not in (w := token.decode(errors="replace"))}
+    known_words = spark.sparkContext.broadcast(known)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of known words; other words as -1, -2, ... with a list of them."""
+        """Ids of known words; other words as -1, -2, ..., their places among
+        the words that the task has listed since it last started afresh."""
         import regex
         import tiktoken
         find, known = regex.compile(vocabulary.SPLIT_PATTERN).findall, known_words.value
-        library = None
+        library, listed = None, {}
         for batch in batches:
-            streams, others = [], []
+            streams, others, afresh = [], [], []
             for text in batch.column(batch.num_columns - 1):
-                new: dict[str, bytes] = {}
+                afresh.append(len(listed) > LISTED_WORDS)
+                if afresh[-1]:
+                    listed = {}
+                before = len(listed)
                 parts = []
                 for word in find(text.as_py() or ""):
-                    ids = known.get(word) or new.get(word)
+                    ids = known.get(word) or listed.get(word)
                     if ids is None:
                         if len(word) * 4 > LONGEST_FOLD and len(word.encode()) > LONGEST_FOLD:
                             library = library or tiktoken.Encoding(
@@ -165,44 +222,47 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
                                 mergeable_ranks=vocabulary.parse_ranks(content))
                             parts.append(np.array(library.encode_ordinary(word), dtype="<i4").tobytes())
                             continue
-                        ids = new[word] = (-1 - len(new)).to_bytes(4, "little", signed=True)
+                        ids = listed[word] = (-1 - len(listed)).to_bytes(4, "little", signed=True)
                     parts.append(ids)
                 streams.append(b"".join(parts))
-                others.append([w.encode().decode("latin-1") for w in new])
+                others.append([w.encode() for w in islice(reversed(listed), len(listed) - before)][::-1])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(streams, pa.binary()), pa.array(others, pa.list_(pa.string()))],
-                names=[*keep, "stream", "words"])
+                [*batch.columns[:-1], pa.array(streams, pa.binary()), pa.array(afresh, pa.bool_()),
+                 word_arrays(others, byte_ids)], names=[*keep, "stream", "afresh", "words"])
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put the folded words' ids in their places."""
+        """Put the folded words' ids in their places.
+
+        Runs in the same task as ``split`` and sees its rows in their order.
+        """
+        listed: list[bytes] = []
         for batch in batches:
             done = []
-            for stream, words in zip(batch.column("stream"), batch.column("folded")):
-                ids = np.frombuffer(stream.as_py(), dtype="<i4")
+            for stream, afresh, words in zip(*(batch.column(c) for c in ("stream", "afresh", "folded"))):
+                if afresh.as_py():
+                    listed = []
                 if len(words):
-                    lists = words.values
-                    bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-                    size = np.ones(len(ids), dtype=np.int64)
-                    gaps = np.flatnonzero(ids < 0)
-                    word = -1 - ids[gaps]
-                    size[gaps] = np.diff(bounds)[word]
-                    start = size.cumsum() - size
-                    out = np.repeat(ids, size)
-                    for at, w in zip(start[gaps].tolist(), word.tolist()):
-                        out[at:at + bounds[w + 1] - bounds[w]] = flat[bounds[w]:bounds[w + 1]]
-                    ids = out
-                done.append(ids)
-            ends = np.cumsum([0, *map(len, done)])
-            flat = np.concatenate(done) if done else np.empty(0, "<i4")
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
-            packed = pa.array([i.astype("<i4").tobytes() for i in done], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], ids, packed], names=[*keep, "ids", "packed"])
+                    bounds = words.values.offsets.to_numpy() * 4
+                    flat = words.values.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes()
+                    listed += [flat[i:j] for i, j in pairwise(bounds.tolist())]
+                stream = stream.as_py()
+                ids = np.frombuffer(stream, dtype="<i4")
+                gaps = np.flatnonzero(ids < 0)
+                parts, start = [], 0
+                for at, word in zip((gaps * 4).tolist(), (-1 - ids[gaps]).tolist()):
+                    parts += stream[start:at], listed[word]
+                    start = at + 4
+                done.append(b"".join([*parts, stream[start:]]))
+            ends = np.cumsum([0, *map(len, done)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(done), "<i4")))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], ids, pa.array(done, pa.binary())],
+                                             names=[*keep, "ids", "packed"])
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     lead = f"{kept}, " if keep else ""
     streams = docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(
-        split, f"{lead}stream binary, words array<string>")
-    folded = streams.select(*keep, "stream", fold_words(F.col("words"), ranks).alias("folded"))
+        split, f"{lead}stream binary, afresh boolean, words array<array<int>>")
+    folded = streams.select(*keep, "stream", "afresh", fold_words(F.col("words"), ranks).alias("folded"))
     return folded.mapInArrow(complete, f"{lead}ids array<int>, packed binary")
 
 
