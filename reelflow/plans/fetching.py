@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelflow import config
 from reelflow.operators.aggregates import ACCURACY
 from reelflow.plans import movies
+from reelflow.schema import MOVIE_RECORD
 from reelflow.sources import landing, resumable, tables, versions
 from reelflow.sources.fetch import replay_fetch
 
@@ -79,7 +80,7 @@ def land_fetched_records_job(spark: SparkSession, folder: str) -> DataFrame:
     recorded_at = config.run_location(spark, "land_fetched_records") + "/outcomes"
     _outcomes(spark, folder).write.parquet(recorded_at)
     recorded = spark.read.parquet(recorded_at)
-    landing.land_bodies(recorded, versions.new_version(table))
+    landing.land_bodies(recorded, versions.new_version(spark, table))
     return landing.read_landed_lines(spark, versions.latest_version(spark, table), recorded)
 
 
@@ -115,18 +116,27 @@ QUARANTINED = ("malformed", "error_reply", "bad_type", "no_id")
 
 
 def validate_landed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify every landed line once and store the result partitioned by
-    verdict; write the lines that cannot yield a usable record, with their
-    text, to the quarantine table; return the verdicts.  The ``ok``
-    partition is what ``usable_records`` reads."""
-    path = versions.new_version(config.table_location(spark, folder, "validated_lines"))
+    """Classify every landed line once, read the ``ok`` ones as records and
+    store both partitioned by verdict; write the lines that cannot yield a
+    usable record, with their text, to the quarantine table; return the
+    verdicts."""
+    path = versions.new_version(spark, config.table_location(spark, folder, "validated_lines"))
     classified = landing.classify_lines(tables.landed_lines(spark, folder))
-    classified.write.partitionBy("verdict").parquet(path)
+    validated_lines(classified).write.partitionBy("verdict").parquet(path)
     quarantined_lines(spark, path).write.parquet(
-        versions.new_version(config.table_location(spark, folder, "quarantined_lines")))
+        versions.new_version(spark, config.table_location(spark, folder, "quarantined_lines")))
     return spark.read.parquet(path).select("file_name", "line_no", "verdict")
 
 
+def validated_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines with the typed ``record`` of each ``ok`` line and the
+    text (``line``) of the quarantined ones only."""
+    text_if = lambda kept: F.when(kept, F.col("line"))
+    return classified.select("file_name", "line_no", "verdict",
+                             text_if(F.col("verdict").isin(*QUARANTINED)).alias("line"),
+                             landing.record_of(text_if(F.col("verdict") == "ok"), MOVIE_RECORD).alias("record"))
+
+
 def quarantined_lines(spark: SparkSession, validated_path: str) -> DataFrame:
     """Lines that cannot yield a usable record, with their text (read from
     the stored classification; partitions pruned by verdict)."""
@@ -135,9 +145,8 @@ def quarantined_lines(spark: SparkSession, validated_path: str) -> DataFrame:
 
 
 def usable_records(spark: SparkSession, validated_path: str) -> DataFrame:
-    """Typed records from the lines judged ``ok`` (partition pruned)."""
-    ok = spark.read.parquet(validated_path).filter(F.col("verdict") == "ok")
-    return landing.parse_records(ok, "line", with_fetched_at=False)
+    """Typed records of the lines judged ``ok`` (partition pruned)."""
+    return spark.read.parquet(validated_path).filter(F.col("verdict") == "ok").select("record.*")
 
 
 #: Reference SQL (DuckDB) for the daily API health report.

@@ -16,11 +16,14 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow import config
 from reelflow.functions.text import distinct_pieces
 from reelflow.plans import movies
 
 #: Share of movies held out for evaluation.
 HOLDOUT = 0.2
+#: Every genre gets a feature, however many there are.
+ALL_GENRES = 2**31 - 1
 
 
 def model_frame(clean: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def revenue_pipeline(seed: int = 42) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="language", outputCol="language_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="language_ix", outputCol="language_vec", handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True),
+        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, vocabSize=ALL_GENRES),
         VectorAssembler(inputCols=["budget", "budget_unknown", "runtime", "year", "in_collection",
                                    "language_vec", "genre_vec"], outputCol="features"),
         # An averaged forest: revenues are heavy-tailed and the per-genre
@@ -54,7 +57,8 @@ def revenue_pipeline(seed: int = 42) -> Pipeline:
 
 def revenue_model(clean: DataFrame) -> DataFrame:
     """Train on the training movies; one row of held-out accuracy."""
-    frame = model_frame(clean)
+    config.ensure_checkpoint_dir(clean.sparkSession)
+    frame = model_frame(clean).checkpoint()  # read by every pass of the training
     train = frame.filter(~F.col("held_out"))
     test = frame.filter(F.col("held_out"))
     model = revenue_pipeline().fit(train)

@@ -278,7 +278,7 @@ def clean_movies_from(spark: SparkSession, folder: str) -> DataFrame:
 def store_clean_table(spark: SparkSession, clean_df: DataFrame, table: str) -> tuple[str, dict[str, int]]:
     """Store the clean table as a new version of ``table``; the new version
     replaces the previous one for every reader of ``read_clean_table``."""
-    path = versions.new_version(table)
+    path = versions.new_version(spark, table)
     return path, write_clean_table(clean_df, path)
 
 

@@ -7,7 +7,7 @@ merge honour "the newest fetch decides": a late, older record for an id whose
 newest fetch failed must not bring the id back.
 
 The store is Parquet, split into id buckets and updated copy-on-write:
-``<store>/m=<stamp>/bucket=<b>/``.  A merge reads only the current version of
+``<store>/m=<number>/bucket=<b>/``.  A merge reads only the current version of
 the buckets its ids fall into, keeps the newest row per id among stored and
 incoming rows, and writes those buckets into a new ``m=`` folder; a bucket's
 current version is the newest committed merge folder holding it.  Nothing is
@@ -69,14 +69,12 @@ def newest_states(records: DataFrame, buckets: int = 1) -> DataFrame:
             .withColumn("bucket", _bucket(buckets)))
 
 
-def _merge_folder(path: str) -> str:
-    return f"{path.rstrip('/')}/m={versions.stamp()}"
-
-
 def write_store(states: DataFrame, path: str) -> None:
     """Write state rows as a new merge folder of the store at ``path``
-    (creating the store when it is new)."""
-    states.write.partitionBy("bucket").parquet(_merge_folder(path))
+    (creating the store when it is new).  Rows are grouped by bucket first, so
+    that a bucket gets few files; large buckets are split."""
+    folder = f"{path.rstrip('/')}/{versions.next_name(states.sparkSession, path, 'm=')}"
+    states.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
 
 
 def _current_buckets(spark: SparkSession, path: str) -> dict[int, str]:
@@ -128,15 +126,12 @@ def clean_view(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_clean_movies_job(spark: SparkSession, folder: str, split: str = DEFAULT_SPLIT) -> DataFrame:
     """Store the clean table of the records fetched before ``split``, merge
-    the later records into it (twice, to show the merge is idempotent) and
-    return the merged clean table."""
+    the later records into it and return the merged clean table."""
     records = tables.movie_records(spark, folder)
     cut = F.lit(split).cast("timestamp_ntz")
     store = config.run_location(spark, "upsert_clean_movies") + "/store"
     buckets = create_store(spark, store)
     write_store(newest_states(records.filter(F.col("fetched_at") < cut), buckets), store)
-    batch = records.filter(F.col("fetched_at") >= cut)
-    merge_into_store(spark, store, batch)
-    merge_into_store(spark, store, batch)
+    merge_into_store(spark, store, records.filter(F.col("fetched_at") >= cut))
     return clean_view(spark, store)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,11 @@ def read_landed_lines(spark: SparkSession, path: str, outcomes: DataFrame) -> Da
                 .select(F.col("key").alias("movie_id"), "line"))
 
 
+def record_of(text: Column, schema: T.StructType) -> Column:
+    """A line's record; mistyped fields become NULL, unknown keys are ignored."""
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+
+
 def parse_records(lines: DataFrame, column: str = "line", with_fetched_at: bool = True) -> DataFrame:
     """Typed records from JSON text with the fixed record schema.
 
@@ -51,8 +56,7 @@ def parse_records(lines: DataFrame, column: str = "line", with_fetched_at: bool
     (``classify_lines`` marks them).
     """
     schema = LANDED_RECORD if with_fetched_at else MOVIE_RECORD
-    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return lines.select(parsed.alias("r")).select("r.*")
+    return lines.select(record_of(F.col(column), schema).alias("r")).select("r.*")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

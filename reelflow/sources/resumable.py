@@ -32,8 +32,8 @@ from reelflow.sources.landing import land_bodies
 FetchFn = Callable[[DataFrame], DataFrame]
 
 
-def _attempt(step_path: str) -> str:
-    return f"{step_path}/a={versions.stamp()}"
+def _attempt(spark: SparkSession, step_path: str) -> str:
+    return f"{step_path}/{versions.next_name(spark, step_path, 'a=')}"
 
 
 def chunk_of(key_col: str, chunks: int):
@@ -63,17 +63,17 @@ def run_resumable_fetch(spark: SparkSession, keys: DataFrame, fetch: FetchFn, st
         if not versions.first_committed(spark, outcomes):
             if not budget_left():
                 return False
-            fetch(wanted.filter(F.col("chunk") == c).drop("chunk")).write.parquet(_attempt(outcomes))
+            fetch(wanted.filter(F.col("chunk") == c).drop("chunk")).write.parquet(_attempt(spark, outcomes))
             steps += 1
         landed = f"{store}/landed/chunk={c}"
         if not versions.first_committed(spark, landed):
             if not budget_left():
                 return False
-            land_bodies(spark.read.parquet(versions.first_committed(spark, outcomes)), _attempt(landed))
+            land_bodies(spark.read.parquet(versions.first_committed(spark, outcomes)), _attempt(spark, landed))
             steps += 1
         if not budget_left():
             return False
-        spark.range(0).write.parquet(_attempt(done))
+        spark.range(0).write.parquet(_attempt(spark, done))
         steps += 1
     return True
 

@@ -1,6 +1,6 @@
 """Versioned folders: replacing a table without deleting anything.
 
-A table that is replaced as a whole lives at ``<path>/v=<stamp>-<id>/``; each
+A table that is replaced as a whole lives at ``<path>/v=<number>-<id>/``; each
 write makes a new version folder and nothing is ever removed, so a reader
 never sees files vanish under it and a failed write leaves the previous
 version intact.  The table's content is its newest committed version (one
@@ -10,7 +10,6 @@ owner of the storage.
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +41,19 @@ def children(spark: SparkSession, path: str, prefix: str) -> list[str]:
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
-def stamp() -> str:
-    """A name that sorts by creation time and is unique."""
-    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+def next_name(spark: SparkSession, path: str, prefix: str) -> str:
+    """A new sub-folder name that sorts after all that ``path`` holds.
 
+    Names count up from the highest one there, so their order does not depend
+    on any clock; the random end keeps simultaneous writers apart.
+    """
+    numbers = [int(name[len(prefix):].split("-")[0]) for name in children(spark, path, prefix)]
+    return f"{prefix}{max(numbers, default=0) + 1:020d}-{uuid.uuid4().hex[:8]}"
 
-def new_version(path: str) -> str:
+
+def new_version(spark: SparkSession, path: str) -> str:
     """A fresh version folder of the table at ``path``."""
-    return f"{path.rstrip('/')}/v={stamp()}"
+    return f"{path.rstrip('/')}/{next_name(spark, path, 'v=')}"
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
