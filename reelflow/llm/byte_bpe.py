@@ -21,7 +21,7 @@ rows get equal ids; an empty table gives an empty result.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, islice, pairwise
 
@@ -85,53 +85,54 @@ class RankMap:
 
     def union(self, left: Column, right: Column) -> Column:
         """The rank of two neighbours' union, which is also its id."""
-        def look_up(key: Column) -> Column:
-            slot = F.get(self.table, key.bitwiseAND(F.lit(SLOTS - 1)).cast("int"))
-            entry = _with(slot, lambda s: F.get(s, (key % F.get(s, F.lit(0)) + 1).cast("int")))
+        def in_slot(key: Column, slot: Column) -> Column:
+            entry = F.get(slot, (key % F.get(slot, F.lit(0)) + 1).cast("int"))
             return _with(entry - key * self.none,
                          lambda rank: F.when((rank >= 0) & (rank < self.none), rank).otherwise(F.lit(self.none)))
 
-        return _with((left + 1) * self.none + right, look_up)
+        return _with((left + 1) * self.none + right, lambda key: _with(
+            F.get(self.table, key.bitwiseAND(F.lit(SLOTS - 1)).cast("int")), lambda slot: in_slot(key, slot)))
 
 
-def _with(value: Column, use) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return F.aggregate(F.array().cast("array<int>"), value, lambda v, _: v, use)
 
 
 def fold_word(word: Column, ranks: RankMap) -> Column:
     """Ids of one word, given as an array of the ids of its bytes.
 
-    The fold carries the word's parts between two end marks and, for every two
-    neighbours, the rank of their union.
+    The fold carries one number for every part of the word.  It holds, from the
+    highest bits down, the rank of the part's union with the next one, the
+    place where the part began, and the part's id.  The least number thus marks
+    the first of the unions with the lowest rank.  An end mark stands on either
+    side of the word.
     """
-    end = F.array(F.lit(ranks.none - 1).cast("bigint"))
-
-    def join_at(state: Column, union: Column, at: Column) -> Column:
-        parts, unions = state["parts"], state["unions"]
-        return F.struct(
-            F.concat(F.slice(parts, 1, at - 1), F.array(union), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-            F.concat(F.slice(unions, 1, at - 2),
-                     F.array(ranks.union(F.get(parts, at - 2), union), ranks.union(union, F.get(parts, at + 1))),
-                     F.slice(unions, at + 2, F.size(parts))).alias("unions"))
-
-    def step(state: Column, _: Column) -> Column:
-        # Rank and place in one number: the least is the first of the lowest.
-        placed = F.transform(state["unions"], lambda rank, i: rank * PLACES + i)
-
-        def join(best: Column) -> Column:
-            union, at = F.shiftright(best, PLACES.bit_length() - 1), best.bitwiseAND(F.lit(PLACES - 1)).cast("int") + 1
-            return F.when(best >= ranks.none * PLACES, state).otherwise(
-                _with(at, lambda i: _with(union, lambda u: join_at(state, u, i))))
-
-        return _with(F.array_min(placed), join)
-
-    def start(parts: Column) -> Column:
-        unions = F.transform(F.slice(parts, 2, F.size(parts)), lambda p, i: ranks.union(F.get(parts, i), p))
-        return F.struct(parts.alias("parts"), unions.alias("unions"))
-
-    return F.aggregate(F.slice(word, 2, F.size(word)), _with(F.concat(end, word.cast("array<bigint>"), end), start), step,
-                       lambda s: F.slice(s["parts"], 2, F.size(s["parts"]) - 2).cast("array<int>"))
+    id_bits = ranks.none.bit_length()
+    mark = F.lit(ranks.none - 1).cast("bigint")
+    part_id = lambda part: part.bitwiseAND(F.lit((1 << id_bits) - 1))
+    place = lambda part: F.shiftright(part, id_bits).bitwiseAND(F.lit(PLACES - 1))
+    rank = lambda part: F.shiftright(part, id_bits + PLACES.bit_length() - 1)
+    number = lambda union, at, own: (union * PLACES + at) * (1 << id_bits) + own
+
+    def join_at(parts: Column, least: Column, at: Column) -> Column:
+        before, joined, after = F.get(parts, at - 2), rank(least), part_id(F.get(parts, at + 1))
+        return F.concat(
+            F.slice(parts, 1, at - 2),
+            F.array(number(ranks.union(part_id(before), joined), place(before), part_id(before)),
+                    number(ranks.union(joined, after), place(least), joined)),
+            F.slice(parts, at + 2, F.size(parts)))
+
+    def step(parts: Column, _: Column) -> Column:
+        return _with(F.array_min(parts), lambda least: F.when(rank(least) >= ranks.none, parts).otherwise(
+            _with(F.array_position(parts, least).cast("int"), lambda at: join_at(parts, least, at))))
+
+    def start(ids: Column) -> Column:
+        return F.transform(ids, lambda own, i: number(ranks.union(own, F.coalesce(F.get(ids, i + 1), mark)), i, own))
+
+    marked = F.concat(F.array(mark), word.cast("array<bigint>"), F.array(mark))
+    return F.aggregate(F.slice(word, 2, F.size(word)), _with(marked, start), step,
+                       lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda p: part_id(p).cast("int")))
 
 
 def fold_words(words: Column, ranks: dict[bytes, int]) -> Column:
