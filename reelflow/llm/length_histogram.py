@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelflow import config
 from reelflow.functions.shipping import ship_by_value
 from reelflow.llm import vocabulary
 from reelflow.sources import tables
@@ -106,7 +107,9 @@ def length_totals_job(spark: SparkSession, folder: str, rank_file: str | None =
     """Totals of the documents at every context limit."""
     path = rank_file or vocabulary.vocabulary_path("byte_bpe_50k.tiktoken")
     docs = tables.read_table(spark, folder, "documents")
-    return context_totals(length_histogram(encoded_lengths(docs, path)))
+    config.ensure_checkpoint_dir(spark)
+    # The totals use the histogram twice; kept, the texts are encoded once.
+    return context_totals(length_histogram(encoded_lengths(docs, path)).checkpoint())
 
 
 ship_by_value(__name__)
