@@ -34,6 +34,10 @@ from reelflow.llm.vectors import best_per_query, distinct_vectors, usable
 from reelflow.sources import tables
 
 SEGMENTS = 2
+#: Best entries that a list reports in phase 1, ``k + 1`` at least.  Longer
+#: reports bring the cutoff nearer to the k-th best total, so that fewer entries
+#: reach it in phase 2.
+HEAD = 64
 #: Vectors and queries in one block.
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 2_048
@@ -140,9 +144,10 @@ def top_inner_products(spark: SparkSession, rows: DataFrame, is_query: Column, k
         return lay_out(distinct, False, F.lit(0.0)).unionByName(lay_out(queries, True, threshold))
 
     # Phase 1: list heads, and the exact totals of the vectors they name.
-    heads = cells(questions).groupBy(*_CELL).applyInArrow(list_heads(k + 1), _ENTRIES).checkpoint()
+    head = max(HEAD, k + 1)
+    heads = cells(questions).groupBy(*_CELL).applyInArrow(list_heads(head), _ENTRIES).checkpoint()
     place = F.row_number().over(Window.partitionBy("query", "segment").orderBy(F.col("partial").desc(), "number"))
-    named = heads.filter("number >= 0").withColumn("n", place).filter(F.col("n") <= k + 1).select("query", "number")
+    named = heads.filter("number >= 0").withColumn("n", place).filter(F.col("n") <= head).select("query", "number")
     totals = _with_totals(named.distinct(), distinct)
     counted = totals.join(distinct.select("number", F.size("ids").alias("copies")), "number")
     # The cutoff is the total of the (k+1)-th best row, copies counted, as a
