@@ -81,7 +81,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
 # --------------------------------------------------------------------------
 
 def distance(points: np.ndarray, other) -> np.ndarray:
-    return np.bitwise_count(points ^ other).astype(np.int16)
+    """In how many of the 64 bits the fingerprints differ."""
+    # Of a signed number, bitwise_count takes the absolute value.
+    return np.bitwise_count((points ^ other).view(np.uint64)).astype(np.int16)
 
 
 def split_radius(distances: np.ndarray) -> int:
@@ -170,7 +172,7 @@ def link_points(points: np.ndarray, guest: np.ndarray, max_bits: int, seed: int
                 continue
         for start in range(0, len(rows), LEAF):
             block = here[start:start + LEAF]
-            a, b = np.nonzero(np.bitwise_count(block[:, None] ^ here[None, start:]) <= max_bits)
+            a, b = np.nonzero(distance(block[:, None], here[None, start:]) <= max_bits)
             ahead = b > a
             groups.join(rows[start + a[ahead]], rows[start + b[ahead]])
     return groups

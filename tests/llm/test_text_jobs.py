@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,31 @@ def test_every_link_is_found_across_shards(spark):
     assert group == expected
 
 
+def planted_links(count, seed):
+    """``count`` fingerprints over all 64 bits, and for each another that
+    differs in one or two of them."""
+    rng = np.random.default_rng(seed)
+    first = rng.integers(-2**63, 2**63, count)
+    flips = (np.uint64(1) << rng.integers(64, size=(2, count)).astype(np.uint64)).view(np.int64)
+    return first, first ^ (flips[0] | flips[1])
+
+
+def joined_by_links(spark, first, second, **options):
+    """Whether each pair ends up in one group."""
+    points = np.unique(np.concatenate([first, second]))
+    links = near_copies.fingerprint_links(spark.createDataFrame(pd.DataFrame({"fingerprint": points})),
+                                          **options).toPandas()
+    groups = near_copies.Groups(len(points))
+    groups.join(np.searchsorted(points, links["src"]), np.searchsorted(points, links["dst"]))
+    return groups.roots(np.searchsorted(points, first)) == groups.roots(np.searchsorted(points, second))
+
+
+def test_links_that_flip_the_highest_bit(spark):
+    first, second = planted_links(3000, seed=4)
+    assert ((first ^ second) < 0).sum() > 50
+    assert joined_by_links(spark, first, second, shard_size=1000).all()
+
+
 # ---- source mix -------------------------------------------------------------
 
 def test_mix_meets_capped_targets(spark):
