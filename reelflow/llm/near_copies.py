@@ -9,7 +9,7 @@ by a vantage-point tree: each node sends a fingerprint to its near or far side
 by Hamming distance to a chosen point.  By the triangle inequality a link can
 only cross a border when the near fingerprint lies within ``max_bits`` of it,
 so those few also visit the far side as guests.  Every link is thus found in
-some shard.  Inside a shard the same tree prunes the search, and only links
+some shard, be it one where both fingerprints are guests.  Inside a shard the same tree prunes the search, and only links
 that join groups are kept, so a dense group never turns into all its pairs.
 
 Defined results: a document of fewer words than a shingle has its whole word
@@ -114,9 +114,9 @@ def build_tree(sample: np.ndarray, leaves: int, seed: int = 5) -> list[tuple[int
 
 
 def route(tree: list[tuple[int, int]], points: np.ndarray, max_bits: int):
-    """``(leaf, row, guest)`` for every shard that each point has to visit."""
+    """``(leaf, row)`` for every shard that each point has to visit."""
     at = np.zeros(len(points), dtype=np.int64)
-    row, guest = np.arange(len(points)), np.zeros(len(points), dtype=bool)
+    row = np.arange(len(points))
     if tree:
         vantage = np.array([v for v, _ in tree], dtype=np.int64)
         radius = np.array([r for _, r in tree], dtype=np.int16)
@@ -124,10 +124,9 @@ def route(tree: list[tuple[int, int]], points: np.ndarray, max_bits: int):
         apart = distance(points[row], vantage[at])
         near = apart <= radius[at]
         crossing = near & (apart > radius[at] - max_bits)
-        at, row, guest = (np.concatenate([2 * at + np.where(near, 1, 2), 2 * at[crossing] + 2]),
-                          np.concatenate([row, row[crossing]]),
-                          np.concatenate([guest, np.ones(crossing.sum(), dtype=bool)]))
-    return at - len(tree), row, guest
+        at, row = (np.concatenate([2 * at + np.where(near, 1, 2), 2 * at[crossing] + 2]),
+                   np.concatenate([row, row[crossing]]))
+    return at - len(tree), row
 
 
 class Groups:
@@ -151,24 +150,20 @@ class Groups:
             at = up
 
 
-def link_points(points: np.ndarray, guest: np.ndarray, max_bits: int, seed: int = 7) -> Groups:
-    """Join all points within ``max_bits`` of each other.  Two guests need not
-    be compared: they meet in the shard where they are at home."""
-    rng, groups, todo = np.random.default_rng(seed), Groups(len(points)), [(np.arange(len(points)), guest)]
+def link_points(points: np.ndarray, max_bits: int, seed: int = 7) -> Groups:
+    """Join all points within ``max_bits`` of each other."""
+    rng, groups, todo = np.random.default_rng(seed), Groups(len(points)), [np.arange(len(points))]
     while todo:
-        rows, away = todo.pop()
-        if away.all():
-            continue
+        rows = todo.pop()
         here = points[rows]
         if len(rows) > LEAF:
             vantage = here[rng.integers(len(rows))]
             apart = distance(here, vantage)
             radius = split_radius(apart)
             near = apart <= radius
-            crossing = near & (apart > radius - max_bits)
-            far = ~near | crossing
+            far = apart > radius - max_bits
             if radius >= 0 and max(near.sum(), far.sum()) < 0.9 * len(rows):
-                todo += [(rows[near], away[near]), (rows[far], (away | crossing)[far])]
+                todo += [rows[near], rows[far]]
                 continue
         for start in range(0, len(rows), LEAF):
             block = here[start:start + LEAF]
@@ -191,19 +186,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2, shard_size: int =
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy()
-            leaf, row, guest = route(tree, points, max_bits)
-            yield pa.RecordBatch.from_pydict({"shard": leaf, "fingerprint": points[row], "guest": guest})
+            leaf, row = route(tree, points, max_bits)
+            yield pa.RecordBatch.from_pydict({"shard": leaf, "fingerprint": points[row]})
 
     def link(shard: pa.Table) -> pa.Table:
-        points = shard.column("fingerprint").to_numpy()
-        order = np.argsort(points, kind="stable")
-        points = points[order]
-        groups = link_points(points, shard.column("guest").to_numpy()[order], max_bits)
+        points = np.sort(shard.column("fingerprint").to_numpy())
+        groups = link_points(points, max_bits)
         root = groups.roots(np.arange(len(points)))
         joined = root != np.arange(len(points))
         return pa.table({"src": points[root[joined]], "dst": points[joined]})
 
-    dealt = distinct.select("fingerprint").mapInArrow(deal, "shard bigint, fingerprint bigint, guest boolean")
+    dealt = distinct.select("fingerprint").mapInArrow(deal, "shard bigint, fingerprint bigint")
     return dealt.groupBy("shard").applyInArrow(link, "src bigint, dst bigint")
 
 

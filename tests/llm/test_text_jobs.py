@@ -183,6 +183,11 @@ def test_links_that_flip_the_highest_bit(spark):
     assert joined_by_links(spark, first, second, shard_size=1000).all()
 
 
+def test_links_that_only_guests_share(spark):
+    """Among many fingerprints, some pairs meet only where both are guests."""
+    assert joined_by_links(spark, *planted_links(100_000, seed=4)).all()
+
+
 # ---- source mix -------------------------------------------------------------
 
 def test_mix_meets_capped_targets(spark):
