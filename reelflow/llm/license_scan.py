@@ -1,11 +1,12 @@
 """License notices found through a positional index of rare template words.
 
-The index lists, for every word of the license templates, where it stands in
-which template.  A file's rarest template words (by document frequency over
-the whole corpus) are looked up there; each occurrence votes for the place at
-which a template would have to start in the file.  At the places with most
-votes the template is compared word by word, and it counts as found if enough
-of its words agree and its key phrase stands there word for word.
+The index lists where the rarest words of each license template stand in it
+(by document frequency over the whole corpus).  A file's words are looked up
+there; each occurrence gives a place at which a template would have to start in
+the file.  There the template is compared word by word, and it counts as found
+if enough of its words agree and its key phrase stands there word for word.
+Of each template so many words are listed that no place where enough of them
+agree can miss all the listed ones, so every such place is compared.
 
 Besides the templates, a set of base phrases is searched exactly: every place
 where the phrase's words stand one after the other.
@@ -66,8 +67,6 @@ TEMPLATES = (
              "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
 
-#: Rarest template words of a file that are looked up in the index.
-LOOKED_UP = 8
 #: Share of a template's words that have to agree.
 MIN_AGREEMENT = 0.6
 
@@ -94,36 +93,40 @@ def phrase_starts(words: list[bytes], phrases: Mapping[bytes, str]) -> list[tupl
 
 
 class TemplateIndex:
-    """Positions of every template word, and how rare the words are."""
+    """Positions of the rarest words of every template."""
 
     def __init__(self, templates: tuple[Template, ...], document_frequency: Mapping[bytes, int]):
-        self.templates = [(t.label, t.key_phrase.encode(), t.text.encode().split()) for t in templates]
+        self.templates = [(t.label, b" " + t.key_phrase.encode() + b" ", t.text.encode().split()) for t in templates]
         words = sorted({w for _, _, text in self.templates for w in text})
         self.number = {w: i for i, w in enumerate(words)}
         # Words missing from the corpus count as rarest.
-        self.frequency = np.array([document_frequency.get(w, 0) for w in words])
+        frequency = np.array([document_frequency.get(w, 0) for w in words])
         self.coded = [np.array([self.number[w] for w in text]) for _, _, text in self.templates]
-        self.postings = [[(t, int(p)) for t, text in enumerate(self.coded) for p in np.flatnonzero(text == i)]
-                         for i in range(len(words))]
+        self.postings: list[list[tuple[int, int]]] = [[] for _ in words]
+        for template, coded in enumerate(self.coded):
+            may_differ = sum(n / len(coded) >= MIN_AGREEMENT for n in range(len(coded)))
+            for position in np.argsort(frequency[coded], kind="stable")[:may_differ + 1]:
+                self.postings[coded[position]].append((template, int(position)))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """Best share of agreeing words for every label whose template is found."""
+        line = b" " + b" ".join(words) + b" "
+        possible = {t for t, (_, phrase, _) in enumerate(self.templates) if phrase in line}
+        if not possible:
+            return {}
         file = np.fromiter((self.number.get(w, -1) for w in words), dtype=np.int32, count=len(words))
         places = np.flatnonzero(file >= 0)
-        present = np.unique(file[places])
-        rarest = present[np.lexsort((present, self.frequency[present]))][:LOOKED_UP]
         starts: dict[int, list[np.ndarray]] = {}
-        for word in rarest:
-            at = places[file[places] == word]
-            for template, position in self.postings[word]:
+        for word in np.unique(file[places]):
+            postings = [(t, p) for t, p in self.postings[word] if t in possible]
+            at = places[file[places] == word] if postings else places[:0]
+            for template, position in postings:
                 starts.setdefault(template, []).append(at - position)
         found: dict[str, float] = {}
         for template, lists in starts.items():
             label, phrase, text = self.templates[template]
             coded = self.coded[template]
-            start, votes = np.unique(np.concatenate(lists), return_counts=True)
-            # Where half of a template's looked-up words agree, or two of them.
-            start = start[votes >= min(2, len(lists))]
+            start = np.unique(np.concatenate(lists))
             agree = np.zeros(len(start))
             for position, word in enumerate(coded):
                 at = start + position
@@ -134,7 +137,7 @@ class TemplateIndex:
                 if share[i] < MIN_AGREEMENT or share[i] <= found.get(label, 0):
                     break
                 here = words[max(0, start[i]):start[i] + len(text)]
-                if b" " + phrase + b" " in b" " + b" ".join(here) + b" ":
+                if phrase in b" " + b" ".join(here) + b" ":
                     found[label] = float(share[i])
         return found
 

@@ -282,6 +282,33 @@ def test_license_places_and_labels(spark):
     assert license_scan.scan_licenses(docs.filter("doc_id < 0")).collect() == []
 
 
+def templates_by_brute_force(words):
+    """Best share of agreeing words by label, over every place in the file."""
+    found = {}
+    for t in license_scan.TEMPLATES:
+        text = t.text.split()
+        for start in range(-len(text), len(words)):
+            here = words[max(0, start):start + len(text)]
+            share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(text)) / len(text)
+            if share >= license_scan.MIN_AGREEMENT and f" {t.key_phrase} " in f" {' '.join(here)} ":
+                found[t.label] = max(share, found.get(t.label, 0))
+    return found
+
+
+def test_every_notice_of_a_file_is_found(spark):
+    """Files made up of several notices, whole or with some words changed."""
+    rng = np.random.default_rng(6)
+    notices = [t.text for t in license_scan.TEMPLATES]
+    texts = [" ".join(notices), f"{notices[1]} {notices[3]}"]
+    for _ in range(60):
+        words = " and the ".join(rng.permutation(notices)[:rng.integers(1, 6)]).split()
+        texts.append(" ".join(w if rng.random() < 0.85 else "other" for w in words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in license_scan.scan_licenses(docs, base_phrases={}).collect():
+        expected = templates_by_brute_force(texts[r.doc_id].split())
+        assert (r.labels, r.score) == (",".join(sorted(expected)), max(expected.values(), default=0))
+
+
 # ---- toxicity ---------------------------------------------------------------
 
 def test_toxicity_on_documents_kept_from_training(spark):
