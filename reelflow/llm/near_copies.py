@@ -204,29 +204,46 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2, shard_size: int =
 # Groups of documents
 # --------------------------------------------------------------------------
 
-def near_copy_groups(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 2,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row of ``docs``."""
-    config.ensure_checkpoint_dir(spark)
-    prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
+def fingerprint_groups(spark: SparkSession, prints: DataFrame, max_bits: int = 2) -> DataFrame:
+    """``fingerprint, first_id, group`` of every distinct fingerprint, with the
+    smallest document id that has it."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     links = fingerprint_links(distinct, max_bits).checkpoint()
     linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     members = graph.connected_components(spark, linked, links)
-    groups = distinct.join(members, F.col("fingerprint") == F.col("node"), "left").select(
+    return distinct.join(members, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
+
+
+def near_copy_groups(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 2,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, fingerprint, component_id`` of every row of ``docs``."""
+    config.ensure_checkpoint_dir(spark)
+    prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
+    groups = fingerprint_groups(spark, prints, max_bits)
     smallest = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = groups.join(smallest, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def without_near_copies(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """One document of each group, the one with the smallest id; of documents
-    that share this id, or have none, one row stays."""
-    groups = near_copy_groups(spark, docs, **options)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept"))
-    one_each = docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
-    return one_each.dropDuplicates(["doc_id"])
+def without_near_copies(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 2,
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group, the one with the smallest id.  Ids may
+    repeat or be missing; a group without any id keeps one document too."""
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([simhash(t.as_py(), shingle) for t in texts], pa.int64())
+
+    config.ensure_checkpoint_dir(spark)
+    groups = fingerprint_groups(spark, fingerprints(docs, shingle, id_col, text_col).checkpoint(), max_bits)
+    first = F.min(F.struct(F.col("first_id").isNull().alias("missing"), "first_id", "fingerprint")).alias("first")
+    kept = groups.groupBy("group").agg(first).select(
+        F.col("first.first_id").alias("__kept_id"), F.col("first.fingerprint").alias("__kept_print"))
+    # An id does not tell which of its texts is meant; the fingerprint does.
+    # Not deterministic, so that Spark does not repeat it in a filter.
+    marked = docs.withColumn("__print", fingerprint.asNondeterministic()(text_col))
+    is_kept = (F.col("__print") == F.col("__kept_print")) & F.col(id_col).eqNullSafe(F.col("__kept_id"))
+    return marked.join(kept, is_kept, "left_semi").dropDuplicates(["__print"]).drop("__print")
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

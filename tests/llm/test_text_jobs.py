@@ -188,6 +188,15 @@ def test_links_that_only_guests_share(spark):
     assert joined_by_links(spark, *planted_links(100_000, seed=4)).all()
 
 
+def test_groups_keep_one_document_whatever_their_ids(spark):
+    """Made-up documents with missing and repeated ids."""
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[0]), (7, texts[2]), (7, texts[3]), (8, texts[3]),
+            (None, texts[4]), (9, texts[4]), (9, texts[4])]
+    kept = near_copies.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, [None, None, 7, 7, 9]))
+
+
 # ---- source mix -------------------------------------------------------------
 
 def test_mix_meets_capped_targets(spark):
