@@ -115,6 +115,10 @@ class WordEncoder(dict):
     _PLAIN = re.compile(_LETTERS)
     #: The apostrophe is missing, as it may start a piece with letters.
     _MARKED = re.compile(rb"(" + _LETTERS + rb")([!-&(-/:-@\[-`{-~]+)")
+    #: Where the tokenizer looks at a text before it lowers the case: special
+    #: tokens, and combining marks (U+0300 to U+036F), which it may join to a
+    #: letter of one case only.
+    _CASE_MATTERS = re.compile(rb"<\||\xcc|\xcd[\x80-\xaf]")
 
     def __init__(self, tokenizer_json: bytes, id_type: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -145,7 +149,10 @@ class WordEncoder(dict):
         """The ids of each text, packed."""
         if len(self) > MAX_KNOWN_WORDS:
             self.clear()
-        return [b"".join(map(self.__getitem__, t.encode("utf-8", "replace").lower().split())) for t in texts]
+        whole = [t.encode("utf-8", "replace") for t in texts]
+        # Lower case finds more words among those known.
+        return [b"".join(map(self.__getitem__, (t if self._CASE_MATTERS.search(t) else t.lower()).split()))
+                for t in whole]
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, width: int = 2,

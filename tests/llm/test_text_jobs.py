@@ -97,6 +97,18 @@ def test_token_store_round_trip(spark, docs, tmp_path):
     assert picked == {i: library.encode(TEXTS[i] or "", add_special_tokens=False).ids + [1] for i in (0, 5, 13)}
 
 
+def test_words_whose_case_matters_before_it_is_lowered():
+    """Made-up texts with special tokens and combining marks."""
+    from tokenizers import Tokenizer
+    path = vocabulary.vocabulary_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["Some <|ENDOFTEXT|> Text", "a<|EndOfText|>b <|endoftext|>", "Plain TEXT, Été",
+             "J\u030c J\u0323\u030c T\u0308 E\u0301a Word"]
+    encoder = token_store.WordEncoder(vocabulary.read_bytes(path), "<u2")
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("gaps", [[1], [0, 0, 0], [5] * 1000, [1] * 200 + [10**7] + [1] * 200, [3, 0, 900, 0, 0, 2**33]])
 def test_elias_fano_selects_every_boundary(gaps):
     values = np.cumsum(gaps)
