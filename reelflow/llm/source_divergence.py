@@ -37,8 +37,8 @@ from reelflow.sources import tables
 
 #: Distinct terms that a task counts, about, before it hands them on.
 COUNTED_TERMS = 400_000
-#: Terms in one chunk of the bitmaps, as a power of two.
-CHUNK_BITS = 12
+#: Terms in one chunk of the bitmaps, about.
+CHUNK_TERMS = 4096
 #: Pairs of bitmap words compared at a time.
 COMPARED = 1 << 21
 
@@ -109,16 +109,25 @@ def rate(count: Column, total: Column, terms: Column) -> Column:
 # Bitmaps
 # --------------------------------------------------------------------------
 
-def count_bitmaps(numbered: DataFrame) -> DataFrame:
+def place_terms(terms: DataFrame, langs: DataFrame) -> DataFrame:
+    """Deal the terms of every language to chunks; ``place`` is a term's bit
+    within its chunk, frequent terms first."""
+    chunk = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / CHUNK_TERMS))
+    place = F.row_number().over(Window.partitionBy("lang", "chunk").orderBy(F.col("total").desc(), "term")) - 1
+    return (terms.join(langs.select("lang", "terms"), "lang").withColumn("chunk", chunk)
+                 .select("lang", "term", "chunk", place.cast("bigint").alias("place")))
+
+
+def count_bitmaps(placed: DataFrame) -> DataFrame:
     """``lang, chunk, source, word, p, bits``: for each source, count and
     stretch of 64 terms, a bitmap of the terms with that count.
 
-    ``numbered`` has ``lang, source, id, p``; the rate ``p`` stands for the count.
+    ``placed`` has ``lang, source, chunk, place, p``; the rate ``p`` stands for
+    the count.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("id").bitwiseAND(F.lit(63)).cast("int"))
-    return (numbered.groupBy("lang", F.shiftright("id", CHUNK_BITS).alias("chunk"), "source",
-                             F.shiftright("id", 6).alias("word"), "p")
-                    .agg(F.bit_or(bit).alias("bits")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place").bitwiseAND(F.lit(63)).cast("int"))
+    return (placed.groupBy("lang", "chunk", "source", F.shiftright("place", 6).alias("word"), "p")
+                  .agg(F.bit_or(bit).alias("bits")))
 
 
 def compare_chunk(chunk: pa.Table) -> pa.Table:
@@ -180,8 +189,7 @@ def source_divergence(spark: SparkSession, docs: DataFrame, min_docs: int = 30,
         return spark.read.parquet(f"{work}/{name}")
 
     counts = stored(kept_counts(count_terms(named), min_docs), "counts")
-    terms = stored(counts.select("lang", "term", "total").distinct().sortWithinPartitions("lang", F.col("total").desc())
-                         .withColumn("id", F.monotonically_increasing_id()), "terms")
+    terms = counts.select("lang", "term", "total").distinct()
     langs = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("total").alias("lang_total"))
     sizes = counts.groupBy("lang", "source").agg(F.sum("count").alias("source_total"))
     none = F.lit(0).cast("bigint")
@@ -196,7 +204,7 @@ def source_divergence(spark: SparkSession, docs: DataFrame, min_docs: int = 30,
     above = rated.filter(F.col("p") > F.col("q")).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("p") - F.col("q")).alias("value"))
 
-    bitmaps = stored(count_bitmaps(rated.join(terms, ["lang", "term"])), "bitmaps")
+    bitmaps = stored(count_bitmaps(rated.join(place_terms(terms, langs), ["lang", "term"])), "bitmaps")
     in_chunks = bitmaps.select("lang", "chunk").distinct().join(sources, "lang").select(
         "lang", "chunk", "source", F.lit(None).cast("bigint").alias("word"), F.col("p_zero").alias("p"), none.alias("bits"))
     parts = bitmaps.unionByName(in_chunks).groupBy("lang", "chunk").applyInArrow(

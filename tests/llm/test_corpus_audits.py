@@ -148,6 +148,7 @@ def divergence(rows, min_docs, top):
 def test_source_divergence(spark, docs, monkeypatch, min_docs, compared):
     monkeypatch.setattr(source_divergence, "COMPARED", compared)
     monkeypatch.setattr(source_divergence, "COUNTED_TERMS", compared)
+    monkeypatch.setattr(source_divergence, "CHUNK_TERMS", compared)
     rows = [(r.text, r.lang, r.source) for r in docs.collect()] + [("...", "en", "silent"), ("1 2", "xx", "a")]
     table = spark.createDataFrame(rows, "text string, lang string, source string")
     got = source_divergence.source_divergence(spark, table, min_docs, 6)
