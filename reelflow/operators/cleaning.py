@@ -62,6 +62,13 @@ def keep_equal(df: DataFrame, column: str, value: object, drop: bool = True) ->
     return kept.drop(column) if drop else kept
 
 
+def columns_first(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The same rows with the columns named in ``order`` first, as far as the
+    frame has them; the others follow in their earlier order."""
+    listed = [c for c in order if c in df.columns]
+    return df.select(*[F.col(f"`{c}`") for c in listed + [c for c in df.columns if c not in listed]])
+
+
 def explode_pieces(df: DataFrame, column: str, out: str, keep: Sequence[str], sep: str = "|") -> DataFrame:
     """One row per piece of joined text: split at every ``sep``, trimmed,
     empty pieces dropped.  NULL text gives no rows.

@@ -1,15 +1,16 @@
-"""Graph algorithms on DataFrames: connected components and breadth-first
-distances.
+"""Graph algorithms on DataFrames: connected components, breadth-first
+distances and influence scores.
 
-Both work on graphs given as group memberships ``(group, member)``, where
-every two members of a group are linked.  Neither ever lists those pairs:
+All work on graphs given as group memberships ``(group, member)``, where
+every two members of a group are linked.  None ever lists those pairs:
 
 * components link each group's members to the group's smallest member (a
   star with the same connectivity as the full clique) and run the
   large-star / small-star rounds of Kiveris et al. (2014), which converge in
   O(log² n) rounds with the edge count never growing;
 * distances expand a frontier through the memberships (member to group to
-  member), one level per round.
+  member), one level per round;
+* scores flow from members to groups and back, one sum each way per round.
 
 Every round's result is checkpointed to the shared checkpoint folder so the
 lineage stays one round deep and a lost executor costs one round, not all.
@@ -89,3 +90,41 @@ def bfs_levels(spark: SparkSession, members: DataFrame, source, group: str = "gr
         used_groups = used_groups.unionByName(groups).checkpoint()
         frontier = new
     return visited.select(F.col("p").alias(member), F.col("degree").cast("int").alias("degree"))
+
+
+def member_scores(spark: SparkSession, members: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+    """``member, score`` of every member: the solution of
+    ``score = (1 - damping) / N + damping * received``.
+
+    A member hands its score to its groups in equal parts, and a group hands
+    what it gets to its members in equal parts.  ``members`` has distinct
+    ``group, member`` rows and should be stored.  Scores add up to 1.
+
+    One step maps scores to ``step(score)``, the right side of the equation.
+    Its linear part has real eigenvalues between 0 and ``damping``, so the steps
+    are combined by Chebyshev's recurrence, which takes about 20 rounds where
+    plain repetition takes about 90.  If ``step(score)`` differs from ``score``
+    nowhere by more than ``t / (1 + t)`` of ``(1 - damping) / N``, the solution
+    lies between ``1 - t`` and ``1 + t`` times ``score``; with ``t`` as
+    ``tolerance``, this is when the rounds end.
+    """
+    config.ensure_checkpoint_dir(spark)
+    state = members.groupBy("member").agg(F.count(F.lit(1)).alias("groups")).checkpoint()
+    count = state.count()
+    if not count:
+        return state.select("member", F.lit(0.0).alias("score"))
+    base = (1 - damping) / count
+    state = state.withColumns({"score": F.lit(1 / count), "earlier": F.lit(0.0)})
+    spread, weight = damping / (2 - damping), 1.0
+    while True:
+        handed = members.join(state.select("member", (F.col("score") / F.col("groups")).alias("part")), "member")
+        held = handed.groupBy("group").agg(F.avg("part").alias("part"))
+        received = members.join(held, "group").groupBy("member").agg(F.sum("part").alias("received"))
+        state = state.join(received, "member").withColumn(
+            "change", F.lit(base) + damping * F.col("received") - F.col("score")).checkpoint()
+        if state.agg(F.max(F.abs("change"))).first()[0] <= base * tolerance / (1 + tolerance):
+            return state.select("member", "score")
+        faster = F.col("score") + F.col("change") * (2 / (2 - damping))
+        state = state.select("member", "groups", F.col("score").alias("earlier"),
+                             (weight * (faster - F.col("earlier")) + F.col("earlier")).alias("score"))
+        weight = 1 / (1 - spread**2 * weight / (2 if weight == 1 else 4))

@@ -115,17 +115,41 @@ def fetch_latency_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 QUARANTINED = ("malformed", "error_reply", "bad_type", "no_id")
 
 
-def validate_landed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+def validate_lines(spark: SparkSession, folder: str) -> str:
     """Classify every landed line once, read the ``ok`` ones as records and
     store both partitioned by verdict; write the lines that cannot yield a
-    usable record, with their text, to the quarantine table; return the
-    verdicts."""
+    usable record, with their text, to the quarantine table.  Returns where the
+    classified lines are."""
     path = versions.new_version(spark, config.table_location(spark, folder, "validated_lines"))
     classified = landing.classify_lines(tables.landed_lines(spark, folder))
     validated_lines(classified).write.partitionBy("verdict").parquet(path)
     quarantined_lines(spark, path).write.parquet(
         versions.new_version(spark, config.table_location(spark, folder, "quarantined_lines")))
-    return spark.read.parquet(path).select("file_name", "line_no", "verdict")
+    return path
+
+
+def validate_landed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every landed line."""
+    return spark.read.parquet(validate_lines(spark, folder)).select("file_name", "line_no", "verdict")
+
+
+def last_lines(lines: DataFrame) -> DataFrame:
+    """The records of usable lines, ready for cleaning.
+
+    Where a line stands, by file and line number, takes the place of the time at
+    which its record was fetched: of a movie's lines the last one counts.
+    """
+    return lines.select("record.*", F.struct("file_name", "line_no").alias("fetched_at"))
+
+
+def clean_landed_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the clean movie table from the landed lines and store it as a new
+    version; lines without a usable record go to the quarantine table."""
+    validated = validate_lines(spark, folder)
+    usable = spark.read.parquet(validated).filter(F.col("verdict") == "ok")
+    table = config.table_location(spark, folder, "clean_landed_movies")
+    movies.store_clean_table(spark, movies.clean(last_lines(usable)).drop("fetched_at"), table)
+    return movies.read_clean_table(spark, table)
 
 
 def validated_lines(classified: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from reelflow import config
 from reelflow.functions import nested, values
 from reelflow.operators import cleaning
-from reelflow.schema import (CLEAN_COLUMNS, COMPLETENESS_COLUMNS, FLAT_COLUMNS, NUMERIC_FIELDS,
+from reelflow.schema import (CLEAN_ORDER, COMPLETENESS_COLUMNS, FLAT_COLUMNS, NUMERIC_FIELDS,
                              REPAIRED_COLUMNS, SEP, UNUSED_FIELDS)
 from reelflow.sources import tables, versions
 
@@ -237,8 +237,9 @@ def filter_quality(repaired: DataFrame) -> DataFrame:
 
 
 def finalize(df: DataFrame) -> DataFrame:
-    """Published column order."""
-    return df.select(*CLEAN_COLUMNS)
+    """Published column order: the listed columns that ``df`` has come first,
+    the others follow in their earlier order."""
+    return cleaning.columns_first(df, CLEAN_ORDER)
 
 
 def clean(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow import config
 from reelflow.operators import graph
 from reelflow.sources import tables
 
@@ -54,6 +55,29 @@ def separation_from_person(spark: SparkSession, records: DataFrame, source: int
     return levels.select(F.col("member").alias("person_id"), "degree")
 
 
+def credit_lists(records: DataFrame) -> DataFrame:
+    """Distinct ``group, member`` rows: the people credited on each movie by any
+    of its records.  A record without an id is a movie of its own."""
+    ids = F.concat(F.coalesce(F.col("credits.cast.id"), F.array()), F.coalesce(F.col("credits.crew.id"), F.array()))
+    movie = F.struct("id", F.when(F.col("id").isNull(), F.col("fetched_at")).alias("fetched_at"))
+    return (records.select(movie.alias("group"), F.explode(F.array_distinct(ids)).alias("member"))
+                   .filter(F.col("member").isNotNull()).distinct())
+
+
+def person_influence(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """``person_id, rank``: how much of everyone's influence reaches a person
+    through shared credit lists.  Ranks add up to 1."""
+    path = config.run_location(spark, "credit_lists")
+    # Struct keys take long to compare; a number per movie does as well.
+    credit_lists(records).withColumn("group", F.xxhash64("group.id", "group.fetched_at")).write.parquet(path)
+    return graph.member_scores(spark, spark.read.parquet(path)).select(F.col("member").alias("person_id"),
+                                                                       F.col("score").alias("rank"))
+
+
+def person_influence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return person_influence(spark, tables.movie_records(spark, folder))
+
+
 def collaboration_components_job(spark: SparkSession, folder: str) -> DataFrame:
     return collaboration_components(spark, tables.movie_records(spark, folder))
 

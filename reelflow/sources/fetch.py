@@ -36,6 +36,10 @@ from reelflow.functions.shipping import ship_by_value
 MAX_ATTEMPTS = 6
 #: Pause before a live request is repeated, in seconds.
 RETRY_DELAY_S = 2.0
+#: Longest wait for a live reply, in seconds.
+TIMEOUT_S = 10.0
+#: The language that live requests ask for.
+LANGUAGE = "en-US"
 #: The catalogue's "no such record" code inside an error object.
 NOT_FOUND_CODE = 34
 NOT_FOUND = "Movie not found"
@@ -65,7 +69,8 @@ def reply_kind(body: Column) -> Column:
     def kind(bodies: pd.Series) -> pd.Series:
         return bodies.map(read_reply).astype(object)
 
-    return kind(body)
+    # Not deterministic, so that Spark does not parse again where the result is filtered.
+    return kind.asNondeterministic()(body)
 
 
 def _first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -75,16 +80,18 @@ def _first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
 
 
-def classify_replies(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The reply to each (movie_id, attempt) with its verdict.
+def first_replies(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The reply to each (movie_id, attempt): its row with the smallest
+    ``response_id``."""
+    return _first_per_key(replies.filter(F.col("attempt").between(1, max_attempts)),
+                          ["movie_id", "attempt"], [F.col("response_id").asc()])
 
-    The reply is the attempt's row with the smallest ``response_id``.  Adds
-    ``verdict``: ``fail``, ``not_found`` or ``ok``.
-    """
-    first = _first_per_key(
-        replies.filter(F.col("attempt").between(1, max_attempts))
-               .select("movie_id", "attempt", "response_id", "http_status", "body", "received_at"),
-        ["movie_id", "attempt"], [F.col("response_id").asc()])
+
+def classify_replies(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The reply to each (movie_id, attempt) with its ``verdict``: ``fail``,
+    ``not_found`` or ``ok``."""
+    first = first_replies(replies, max_attempts).select(
+        "movie_id", "attempt", "response_id", "http_status", "body", "received_at")
     answered = F.col("http_status") < 400
     kinds = first.withColumn("kind", reply_kind(F.when(answered, F.col("body"))))
     return kinds.withColumn("verdict", F.coalesce("kind", F.lit("fail"))).drop("kind")
@@ -208,8 +215,8 @@ def http_fetch(keys: DataFrame, transport_factory: Callable[[], Transport], part
     return wanted.mapInPandas(run, OUTCOME_SCHEMA)
 
 
-def http_transport(base_url: str, api_key: str, timeout_s: float = 10.0,
-                   language: str = "en-US") -> Transport:
+def http_transport(base_url: str, api_key: str, timeout_s: float = TIMEOUT_S,
+                   language: str = LANGUAGE) -> Transport:
     """A transport that GETs ``{base_url}/movie/{key}`` with credits appended,
     using only the standard library."""
     import urllib.error

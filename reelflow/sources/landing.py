@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +33,14 @@ def read_landed_lines(spark: SparkSession, path: str, outcomes: DataFrame) -> Da
     """The landed folder as ``(movie_id, line)``.
 
     A body need not name its own id, so the key comes from the recorded
-    ``outcomes`` the folder was written from.  Keys with equal bodies each get
-    one of the equal lines.
+    ``outcomes`` the folder was written from.  Lines are found by a 128-bit hash
+    of the body, so the outcomes' own bodies stay where they are; keys with
+    equal bodies share one of the equal lines.
     """
-    turn = F.row_number().over(Window.partitionBy("line").orderBy("key"))
-    text = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.lit(0).alias("key"))
-    fetched = outcomes.filter("ok").select(F.col("body").alias("line"), F.col("movie_id").alias("key"))
-    return (text.withColumn("turn", turn).drop("key").join(fetched.withColumn("turn", turn), ["line", "turn"])
-                .select(F.col("key").alias("movie_id"), "line"))
+    mark = lambda body: F.struct(F.xxhash64(body), F.xxhash64(F.lit(1), body)).alias("mark")
+    text = spark.read.option("lineSep", "\n").text(path)
+    lines = text.groupBy(mark("value")).agg(F.any_value("value").alias("line"))
+    return outcomes.filter("ok").select("movie_id", mark("body")).join(lines, "mark").select("movie_id", "line")
 
 
 def record_of(text: Column, schema: T.StructType) -> Column:
@@ -105,7 +105,7 @@ def classify_line(line: str | None, schema: T.StructType = MOVIE_RECORD) -> str:
         return "blank"
     try:
         obj = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):
         return "malformed"
     if not isinstance(obj, dict):
         return "malformed"

@@ -33,3 +33,13 @@ def api_responses(spark: SparkSession, folder: str) -> DataFrame:
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Physical lines of the landed JSON Lines files."""
     return read_table(spark, folder, "landed_lines")
+
+
+def fetch_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of the fetch job, each working through one key list."""
+    return read_table(spark, folder, "fetch_runs")
+
+
+def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs' own log, one row per attempt."""
+    return read_table(spark, folder, "fetch_log")

@@ -10,7 +10,7 @@ import duckdb
 
 from reelflow.schema import LANDED_RECORD
 
-TABLES = ("movie_records", "movie_requests", "api_responses", "landed_lines")
+TABLES = ("movie_records", "movie_requests", "api_responses", "landed_lines", "fetch_runs", "fetch_log")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,8 @@ on the smallest table folder and on the folder of odd rows."""
 
 import pytest
 
-from reelflow.plans import fetching, movies, movies_sql, quality, reports, reports_sql
+from reelflow.plans import (fetch_planning, fetching, history, losses, movies, movies_sql, people, people_sql, quality,
+                            reports, reports_sql, roi_medians)
 from support import assert_same_rows
 
 CASES = [
@@ -52,6 +53,18 @@ CASES = [
     (quality.profile_value_counts_job, reports_sql.PROFILE_VALUE_COUNTS_SQL),
     (quality.duplicate_record_report_job, quality.DUPLICATE_RECORD_REPORT_SQL),
     (quality.snapshot_changes_job, quality.SNAPSHOT_CHANGES_SQL),
+    (history.movie_version_history_job, history.MOVIE_VERSION_HISTORY_SQL),
+    (history.daily_popularity_job, history.DAILY_POPULARITY_SQL),
+    (fetch_planning.fetch_run_report_job, fetch_planning.FETCH_RUN_REPORT_SQL),
+    (fetch_planning.key_list_yield_job, fetch_planning.KEY_LIST_YIELD_SQL),
+    (fetch_planning.distinct_api_replies_job, fetch_planning.DISTINCT_API_REPLIES_SQL),
+    (people.similar_movies_job, people_sql.SIMILAR_MOVIES_SQL),
+    (people.filmography_job, people_sql.FILMOGRAPHY_SQL),
+    (people.store_catalogue_tables_job, people_sql.CATALOGUE_CREDITS_SQL),
+    (people.track_record_job, people_sql.TRACK_RECORD_SQL),
+    (roi_medians.roi_medians_job, people_sql.ROI_MEDIANS_SQL),
+    (losses.cleaning_losses_job, people_sql.CLEANING_LOSSES_SQL),
+    (losses.clean_table_changes_job, people_sql.CLEAN_TABLE_CHANGES_SQL),
 ]
 
 ORDERED = {reports.roi_by_genre_job, reports.yearly_box_office_job, reports.franchise_success_job,
