@@ -9,7 +9,8 @@ joins them.
 Only distinct words are folded.  Words that occur repeatedly in a bounded
 sample of the documents are folded once and their ids handed to all tasks;
 every other word is folded by each task that meets it, once however often it
-occurs there (up to a bounded number of words, then again).  Which words are folded ahead saves work and does not change any id.
+occurs there (up to a bounded number of words, then again).  Which words are
+folded ahead saves work and does not change any id.
 
 For decoding, pieces are held as text with one character per byte (ISO
 8859-1), the form in which Spark joins them quickly.
@@ -44,7 +45,9 @@ LONGEST_FOLD = 200
 #: A power of two above the parts that a folded word can have.
 PLACES = 256
 #: Words a task remembers as folded, about, before it starts afresh.
-LISTED_WORDS = 300_000
+LISTED_WORDS = 100_000
+#: Documents that a task hands on at a time.
+HANDED_ON = 256
 
 
 # --------------------------------------------------------------------------
@@ -180,6 +183,12 @@ def word_arrays(rows: list[list[bytes]], byte_ids: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends(rows), pa.ListArray.from_arrays(ends(words), pa.array(letters, pa.int32())))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, HANDED_ON):
+            yield batch.slice(start, HANDED_ON)
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_col: str = "text",
                      keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep``, ``ids`` (array of int) and ``packed`` (the ids as
@@ -203,10 +212,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
         """Ids of known words; other words as -1, -2, ..., their places among
         the words that the task has listed since it last started afresh."""
         import regex
-        import tiktoken
         find, known = regex.compile(vocabulary.SPLIT_PATTERN).findall, known_words.value
-        library, listed = None, {}
-        for batch in batches:
+        encoder, listed = None, {}
+        for batch in _slices(batches):
             streams, others, afresh = [], [], []
             for text in batch.column(batch.num_columns - 1):
                 afresh.append(len(listed) > LISTED_WORDS)
@@ -218,10 +226,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
                     ids = known.get(word) or listed.get(word)
                     if ids is None:
                         if len(word) * 4 > LONGEST_FOLD and len(word.encode()) > LONGEST_FOLD:
-                            library = library or tiktoken.Encoding(
-                                "words", pat_str=vocabulary.SPLIT_PATTERN, special_tokens={},
-                                mergeable_ranks=vocabulary.parse_ranks(content))
-                            parts.append(np.array(library.encode_ordinary(word), dtype="<i4").tobytes())
+                            encoder = encoder or vocabulary.TextEncoder(content)
+                            parts.append(np.array(encoder.encode_piece(word), dtype="<i4").tobytes())
                             continue
                         ids = listed[word] = (-1 - len(listed)).to_bytes(4, "little", signed=True)
                     parts.append(ids)
@@ -237,7 +243,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
         Runs in the same task as ``split`` and sees its rows in their order.
         """
         listed: list[bytes] = []
-        for batch in batches:
+        for batch in _slices(batches):
             done = []
             for stream, afresh, words in zip(*(batch.column(c) for c in ("stream", "afresh", "folded"))):
                 if afresh.as_py():

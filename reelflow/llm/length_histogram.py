@@ -38,11 +38,9 @@ def encoded_lengths(docs: DataFrame, rank_file: str, text_col: str = "text") ->
 
     @F.pandas_udf("bigint")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import tiktoken
-        encoding = tiktoken.Encoding("lengths", pat_str=vocabulary.SPLIT_PATTERN,
-                                     mergeable_ranks=vocabulary.parse_ranks(content), special_tokens={})
+        encoder = vocabulary.TextEncoder(content)
         for texts in batches:
-            yield pd.Series([len(encoding.encode_ordinary(t)) for t in texts], dtype="int64")
+            yield pd.Series([len(encoder.encode(t)) for t in texts], dtype="int64")
 
     return docs.select(n_tokens(F.coalesce(F.col(text_col), F.lit(""))).alias("n_tokens"))
 

@@ -20,7 +20,7 @@ from reelflow.llm import (byte_bpe, length_histogram, license_scan, near_copies,
 TEXTS = [None, "", " \n\t ", "one", "one two", "Hello, world! It's 1234 o'clock.  Two  spaces\n\n and more \r\n",
          "naïve café İstanbul ΑΣ ß ﬁ 漢字かな 🙂👍🏽", "<|endoftext|> and <|startoftext|>", "x" * 3000,
          "a \n b\x1cc\x85d e", "same text here again", "same text here again", "!?;: ... (x) don't DON'T",
-         " ".join(f"w{i * i}" for i in range(4000))]
+         " ".join(f"w{i * i}" for i in range(4000)), "long" + " " * 1_200_000 + "\n" * 3 + " space"]
 
 
 @pytest.fixture
