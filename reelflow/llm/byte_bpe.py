@@ -138,9 +138,8 @@ def fold_word(word: Column, ranks: RankMap) -> Column:
                        lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda p: part_id(p).cast("int")))
 
 
-def fold_words(words: Column, ranks: dict[bytes, int]) -> Column:
+def fold_words(words: Column, rank_map: RankMap) -> Column:
     """Ids of every word of an array."""
-    rank_map = RankMap.literal(ranks)
     return _with(rank_map.table, lambda table: F.transform(words, lambda w: fold_word(w, rank_map.bound(table))))
 
 
@@ -183,6 +182,27 @@ def word_arrays(rows: list[list[bytes]], byte_ids: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends(rows), pa.ListArray.from_arrays(ends(words), pa.array(letters, pa.int32())))
 
 
+def write_table(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def known_ids(folded: bytes, content: bytes) -> dict[str, bytes]:
+    """The ids of words folded ahead, and of the words that are tokens
+    themselves and need no merging, as little-endian 32-bit integers."""
+    known = {}
+    for batch in pa.ipc.open_stream(folded):
+        words, ids = batch.columns
+        flat = ids.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes()
+        ends = (ids.offsets.to_numpy() * 4).tolist()
+        known.update((word, flat[i:j]) for word, (i, j) in zip(words.to_pylist(), pairwise(ends)))
+    known.update((word, rank.to_bytes(4, "little")) for token, rank in vocabulary.parse_ranks(content).items()
+                 if "\ufffd" not in (word := token.decode(errors="replace")))
+    return known
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, HANDED_ON):
@@ -199,20 +219,19 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
     content = vocabulary.read_bytes(rank_file)
     ranks = vocabulary.parse_ranks(content)
     byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+    rank_map = RankMap.literal(ranks)
     ahead = repeated_words(docs, text_col)
-    folded = ahead.select("word", F.get(fold_words(F.array(byte_array(F.col("word"), byte_ids)), ranks), F.lit(0))
-                          .alias("ids")).toPandas()
-    known = {w: np.asarray(ids, dtype="<i4").tobytes() for w, ids in zip(folded["word"], folded["ids"])}
-    # A word that is a token itself needs no merging.
-    known |= {w: rank.to_bytes(4, "little") for token, rank in ranks.items()
-              if "\ufffd" not in (w := token.decode(errors="replace"))}
-    known_words = spark.sparkContext.broadcast(known)
+    folded = ahead.select("word", F.get(fold_words(F.array(byte_array(F.col("word"), byte_ids)), rank_map), F.lit(0))
+                          .alias("ids")).toArrow()
+    # As Arrow bytes, the words take little room on the driver.
+    known_words = spark.sparkContext.broadcast(write_table(folded))
+    del ranks, folded
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of known words; other words as -1, -2, ..., their places among
         the words that the task has listed since it last started afresh."""
         import regex
-        find, known = regex.compile(vocabulary.SPLIT_PATTERN).findall, known_words.value
+        find, known = regex.compile(vocabulary.SPLIT_PATTERN).findall, known_ids(known_words.value, content)
         encoder, listed = None, {}
         for batch in _slices(batches):
             streams, others, afresh = [], [], []
@@ -269,7 +288,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
     lead = f"{kept}, " if keep else ""
     streams = docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(
         split, f"{lead}stream binary, afresh boolean, words array<array<int>>")
-    folded = streams.select(*keep, "stream", "afresh", fold_words(F.col("words"), ranks).alias("folded"))
+    folded = streams.select(*keep, "stream", "afresh", fold_words(F.col("words"), rank_map).alias("folded"))
     return folded.mapInArrow(complete, f"{lead}ids array<int>, packed binary")
 
 
