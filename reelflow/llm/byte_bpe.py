@@ -8,12 +8,11 @@ joins them.
 
 Only distinct words are folded.  Words that occur repeatedly in a bounded
 sample of the documents are folded once and their ids handed to all tasks;
-every other word is folded by each task that meets it, once however often it
-occurs there (up to a bounded number of words, then again).  Which words are
-folded ahead saves work and does not change any id.
+every other word is folded once for each document that holds it.  Which words
+are folded ahead saves work and does not change any id.
 
-For decoding, pieces are held as text with one character per byte (ISO
-8859-1), the form in which Spark joins them quickly.
+Where bytes are put together, pieces are held as text with one character per
+byte (ISO 8859-1), the form in which Spark joins them quickly.
 
 Defined results: a NULL text is encoded like an empty one, to no ids; repeated
 rows get equal ids; an empty table gives an empty result.
@@ -24,7 +23,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +43,6 @@ SAMPLE_DOCS = 10_000
 LONGEST_FOLD = 200
 #: A power of two above the parts that a folded word can have.
 PLACES = 256
-#: Words a task remembers as folded, about, before it starts afresh.
-LISTED_WORDS = 100_000
 #: Documents that a task hands on at a time.
 HANDED_ON = 256
 
@@ -143,14 +140,24 @@ def fold_words(words: Column, rank_map: RankMap) -> Column:
     return _with(rank_map.table, lambda table: F.transform(words, lambda w: fold_word(w, rank_map.bound(table))))
 
 
+def join_pieces(ids: Column, pieces: list[bytes]) -> Column:
+    """The bytes ``pieces[id]`` of all ids, one after the other."""
+    literal = F.from_json(F.lit(json.dumps([p.decode("latin-1") for p in pieces])), "array<string>")
+    joined = _with(literal, lambda table: F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
+    return F.encode(joined, "ISO-8859-1")
+
+
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of ids stands for."""
-    pieces = [""] * (max(ranks.values()) + 1)
+    pieces = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = token.decode("latin-1")
-    literal = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-    joined = _with(literal, lambda table: F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
-    return F.encode(joined, "ISO-8859-1")
+        pieces[rank] = token
+    return join_pieces(ids, pieces)
+
+
+def pack_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """An array of ids as little-endian 32-bit integers."""
+    return join_pieces(ids, [i.to_bytes(4, "little") for i in range(max(ranks.values()) + 1)])
 
 
 # --------------------------------------------------------------------------
@@ -174,12 +181,12 @@ def byte_array(word: Column, byte_ids: np.ndarray) -> Column:
     return F.transform(letters, lambda b: F.get(F.array(*map(F.lit, byte_ids.tolist())), F.ascii(b)))
 
 
-def word_arrays(rows: list[list[bytes]], byte_ids: np.ndarray) -> pa.ListArray:
-    """Every row's words as arrays of the ids of their bytes."""
-    words = [w for row in rows for w in row]
-    letters = byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-    ends = lambda parts: pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
-    return pa.ListArray.from_arrays(ends(rows), pa.ListArray.from_arrays(ends(words), pa.array(letters, pa.int32())))
+def nested_arrays(rows: list[list[bytes]], values: np.ndarray, width: int) -> pa.ListArray:
+    """Every row's parts as arrays; ``values`` are those of all parts in a row,
+    and ``width`` is the number of bytes for each."""
+    ends = lambda parts, each: pa.array(np.cumsum([0, *map(len, parts)]) // each, pa.int32())
+    parts = pa.ListArray.from_arrays(ends([p for row in rows for p in row], width), pa.array(values, pa.int32()))
+    return pa.ListArray.from_arrays(ends(rows, 1), parts)
 
 
 def write_table(table: pa.Table) -> bytes:
@@ -211,8 +218,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_col: str = "text",
                      keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, ``ids`` (array of int) and ``packed`` (the ids as
-    little-endian 32-bit integers) of every row.
+    """The columns ``keep`` and ``ids`` (array of int) of every row.
 
     Special tokens are read as ordinary text.
     """
@@ -228,68 +234,47 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
     del ranks, folded
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of known words; other words as -1, -2, ..., their places among
-        the words that the task has listed since it last started afresh."""
+        """A text's other words (``words``, each once), where they stand
+        (``places`` in ``words``) and the ids of the known words before, between
+        and after them (``runs``)."""
         import regex
         find, known = regex.compile(vocabulary.SPLIT_PATTERN).findall, known_ids(known_words.value, content)
-        encoder, listed = None, {}
+        encoder = None
         for batch in _slices(batches):
-            streams, others, afresh = [], [], []
+            runs, places, words = [], [], []
             for text in batch.column(batch.num_columns - 1):
-                afresh.append(len(listed) > LISTED_WORDS)
-                if afresh[-1]:
-                    listed = {}
-                before = len(listed)
-                parts = []
+                run, own_runs, own_places, own_words = [], [], [], {}
                 for word in find(text.as_py() or ""):
-                    ids = known.get(word) or listed.get(word)
+                    ids = known.get(word)
                     if ids is None:
-                        if len(word) * 4 > LONGEST_FOLD and len(word.encode()) > LONGEST_FOLD:
-                            encoder = encoder or vocabulary.TextEncoder(content)
-                            parts.append(np.array(encoder.encode_piece(word), dtype="<i4").tobytes())
+                        if len(word) * 4 <= LONGEST_FOLD or len(word.encode()) <= LONGEST_FOLD:
+                            own_runs.append(b"".join(run))
+                            own_places.append(own_words.setdefault(word, len(own_words)))
+                            run = []
                             continue
-                        ids = listed[word] = (-1 - len(listed)).to_bytes(4, "little", signed=True)
-                    parts.append(ids)
-                streams.append(b"".join(parts))
-                others.append([w.encode() for w in islice(reversed(listed), len(listed) - before)][::-1])
+                        encoder = encoder or vocabulary.TextEncoder(content)
+                        ids = np.array(encoder.encode_piece(word), dtype="<i4").tobytes()
+                    run.append(ids)
+                runs.append([*own_runs, b"".join(run)])
+                places.append(own_places)
+                words.append([w.encode() for w in own_words])
+            joined = lambda rows: b"".join(part for row in rows for part in row)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(streams, pa.binary()), pa.array(afresh, pa.bool_()),
-                 word_arrays(others, byte_ids)], names=[*keep, "stream", "afresh", "words"])
+                [*batch.columns[:-1], nested_arrays(runs, np.frombuffer(joined(runs), "<i4"), 4),
+                 pa.array(places, pa.list_(pa.int32())),
+                 nested_arrays(words, byte_ids[np.frombuffer(joined(words), np.uint8)], 1)],
+                names=[*keep, "runs", "places", "words"])
 
-    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put the folded words' ids in their places.
+    def complete(folded: Column) -> Column:
+        """All ids of a text in their order."""
+        before = F.slice("runs", 1, F.size("places"))
+        parts = F.zip_with(before, "places", lambda run, place: F.concat(run, F.get(folded, place)))
+        return F.flatten(F.concat(parts, F.slice("runs", -1, 1)))
 
-        Runs in the same task as ``split`` and sees its rows in their order.
-        """
-        listed: list[bytes] = []
-        for batch in _slices(batches):
-            done = []
-            for stream, afresh, words in zip(*(batch.column(c) for c in ("stream", "afresh", "folded"))):
-                if afresh.as_py():
-                    listed = []
-                if len(words):
-                    bounds = words.values.offsets.to_numpy() * 4
-                    flat = words.values.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes()
-                    listed += [flat[i:j] for i, j in pairwise(bounds.tolist())]
-                stream = stream.as_py()
-                ids = np.frombuffer(stream, dtype="<i4")
-                gaps = np.flatnonzero(ids < 0)
-                parts, start = [], 0
-                for at, word in zip((gaps * 4).tolist(), (-1 - ids[gaps]).tolist()):
-                    parts += stream[start:at], listed[word]
-                    start = at + 4
-                done.append(b"".join([*parts, stream[start:]]))
-            ends = np.cumsum([0, *map(len, done)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(done), "<i4")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], ids, pa.array(done, pa.binary())],
-                                             names=[*keep, "ids", "packed"])
-
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    lead = f"{kept}, " if keep else ""
-    streams = docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(
-        split, f"{lead}stream binary, afresh boolean, words array<array<int>>")
-    folded = streams.select(*keep, "stream", "afresh", fold_words(F.col("words"), rank_map).alias("folded"))
-    return folded.mapInArrow(complete, f"{lead}ids array<int>, packed binary")
+    kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    texts = docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(
+        split, f"{kept}runs array<array<int>>, places array<int>, words array<array<int>>")
+    return texts.select(*keep, _with(fold_words(F.col("words"), rank_map), complete).alias("ids"))
 
 
 def round_trip_job(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
@@ -298,7 +283,8 @@ def round_trip_job(spark: SparkSession, folder: str, rank_file: str | None = Non
     encoded = encode_documents(spark, tables.read_table(spark, folder, "documents"), path)
     ranks = vocabulary.parse_ranks(vocabulary.read_bytes(path))
 
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(pack_ids(F.col("ids"), ranks), 256).alias("ids_sha256"),
                           F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 
