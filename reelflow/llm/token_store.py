@@ -4,6 +4,7 @@ Documents are encoded in ascending id order and their ids concatenated into
 blocks.  A block is one row of a Parquet folder:
 
 * ``shard``, ``block``: its place; shards follow each other in document order
+* ``before``: how many ids of its shard come before it
 * ``doc_ids``: the documents, in order
 * ``ids``: all token ids, little-endian, ``width`` bytes each
 * ``low_bits``, ``low``, ``high``, ``marks``: where each document ends, as an
@@ -24,6 +25,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,8 @@ MARK_EVERY = 64
 #: Encoded words kept per task before the memory is cleared.
 MAX_KNOWN_WORDS = 400_000
 
-BLOCK_SCHEMA = """shard int, block int, n_docs bigint, n_ids bigint, doc_ids array<bigint>, width int, ids binary,
-                  low_bits int, low binary, high binary, marks binary"""
+BLOCK_SCHEMA = """shard int, block int, before bigint, n_docs bigint, n_ids bigint, doc_ids array<bigint>, width int,
+                  ids binary, low_bits int, low binary, high binary, marks binary"""
 
 
 # --------------------------------------------------------------------------
@@ -103,56 +105,71 @@ class EliasFano:
 # Encoding
 # --------------------------------------------------------------------------
 
-class WordEncoder(dict):
+def byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: visible
+    Latin-1 characters for themselves, those from U+0100 on for the rest."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    rest = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(rest)}
+
+
+class WordEncoder:
     """Encodes texts word by word; holds the ids of words it has seen.
 
-    For byte-level tokenizers that drop white space, never look across it and
-    put letters and marks into pieces of their own.  A word of lower-case Latin
-    letters is then one piece and goes straight to the merge model; marks after
-    it are looked up as a word.  All other words take the tokenizer's full way.
+    For byte-level tokenizers that drop white space, never look across it, put
+    letters and marks into pieces of their own, mark the end of a piece, and
+    number their tokens in the order of the merges.
+
+    Most new words are lower-case Latin letters, with marks after them or not.
+    Those of many texts are merged in one call, a space standing for the end
+    mark.  All other words take the tokenizer's full way.
     """
-    _LETTERS = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+"
-    _PLAIN = re.compile(_LETTERS)
     #: The apostrophe is missing, as it may start a piece with letters.
-    _MARKED = re.compile(rb"(" + _LETTERS + rb")([!-&(-/:-@\[-`{-~]+)")
+    _SIMPLE = re.compile(rb"((?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++)([!-&(-/:-@\[-`{-~]+)?")
     #: Where the tokenizer looks at a text before it lowers the case: special
     #: tokens, and combining marks (U+0300 to U+036F), which it may join to a
     #: letter of one case only.
     _CASE_MATTERS = re.compile(rb"<\||\xcc|\xcd[\x80-\xaf]")
 
     def __init__(self, tokenizer_json: bytes, id_type: str):
-        from tokenizers import Tokenizer, pre_tokenizers
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-        self.merge = self.tokenizer.model.tokenize
-        width = np.dtype(id_type).itemsize
-        self.packed = [i.to_bytes(width, "little") for i in range(self.tokenizer.get_vocab_size())]
-        # The characters that stand for the two bytes of letters such as "é".
-        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.characters = {}
-        for letter in map(chr, range(0xC0, 0x100)):
-            self.characters |= zip(letter.encode(), byte_level.pre_tokenize_str(letter)[0][0])
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self._PLAIN.fullmatch(word):
-            pieces = self.merge(word.decode("latin-1").translate(self.characters))
-            ids = b"".join([self.packed[piece.id] for piece in pieces])
-        elif marked := self._MARKED.fullmatch(word):
-            ids = self[marked[1]] + self[marked[2]]
-        else:
-            encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
-            ids = b"".join([self.packed[i] for i in encoded.ids])
-        self[word] = ids
-        return ids
+        import tiktoken
+        from tokenizers import Tokenizer
+        self.tokenizer, self.id_type, self.known = Tokenizer.from_str(tokenizer_json.decode()), id_type, {}
+        end_mark, characters = self.tokenizer.model.end_of_word_suffix, byte_characters()
+        self.ends_piece, ranks = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool), {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if set(stem := token.removesuffix(end_mark)) <= characters.keys():
+                self.ends_piece[rank] = stem != token
+                ranks[bytes(map(characters.get, stem)) + b" " * (stem != token)] = rank
+        self.merge = tiktoken.Encoding("pieces", pat_str="[^ ]+ ", mergeable_ranks=ranks,
+                                       special_tokens={}).encode_ordinary
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words."""
+        simple, pieces, last = [], [], []
+        for word in words:
+            if match := self._SIMPLE.fullmatch(word):
+                simple.append(word)
+                pieces += filter(None, match.groups())
+                last.append(len(pieces) - 1)
+            else:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.known[word] = np.array(ids, dtype=self.id_type).tobytes()
+        if simple:
+            ids = np.array(self.merge(b" ".join([*pieces, b""]).decode()), dtype=self.id_type)
+            ends = (np.flatnonzero(self.ends_piece[ids])[last] + 1) * ids.itemsize
+            packed = ids.tobytes()
+            self.known.update((w, packed[i:j]) for w, (i, j) in zip(simple, pairwise([0, *ends.tolist()])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
-        if len(self) > MAX_KNOWN_WORDS:
-            self.clear()
+        if len(self.known) > MAX_KNOWN_WORDS:
+            self.known.clear()
         whole = [t.encode("utf-8", "replace") for t in texts]
         # Lower case finds more words among those known.
-        return [b"".join(map(self.__getitem__, (t if self._CASE_MATTERS.search(t) else t.lower()).split()))
-                for t in whole]
+        words = [(t if self._CASE_MATTERS.search(t) else t.lower()).split() for t in whole]
+        self.learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, width: int = 2,
@@ -168,17 +185,17 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         from pyspark import TaskContext
         encoder, shard, number = WordEncoder(content, id_type), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype=id_type).tobytes()
-        doc_ids, parts, held = [], [], 0
+        doc_ids, parts, held, before = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
             bounds = EliasFano.encode(np.cumsum([len(p) for p in parts]) // width)
-            row = (shard, number, len(parts), held // width, doc_ids, width, b"".join(parts),
+            row = (shard, number, before, len(parts), held // width, doc_ids, width, b"".join(parts),
                    bounds.low_bits, bounds.low, bounds.high, bounds.marks)
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(),
-                     pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(),
+                     pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=names)
 
-        names = ["shard", "block", "n_docs", "n_ids", "doc_ids", "width", "ids", "low_bits", "low", "high", "marks"]
+        names = [field.split()[0] for field in BLOCK_SCHEMA.split(",")]
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
@@ -189,6 +206,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     held += len(parts[-1])
                     if held >= BLOCK_IDS * width:
                         yield block()
+                        before += held // width
                         doc_ids, parts, held, number = [], [], 0, number + 1
         if parts:
             yield block()
@@ -202,18 +220,12 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 # Reading
 # --------------------------------------------------------------------------
 
-def block_starts(store: DataFrame) -> DataFrame:
-    """``shard, block, first``: how many ids come before each block.
-
-    Summed within shards, then over one total per shard.
-    """
-    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = store.select("shard", "block", "n_ids")
-    shards = (blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
-                    .select("shard", F.coalesce(F.sum("n").over(before(Window.orderBy("shard"))), F.lit(0)).alias("s")))
-    within = F.coalesce(F.sum("n_ids").over(before(Window.partitionBy("shard").orderBy("block"))), F.lit(0))
-    return (blocks.withColumn("within", within).join(shards, "shard")
-                  .select("shard", "block", (F.col("s") + F.col("within")).alias("first")))
+def shard_starts(store: DataFrame) -> DataFrame:
+    """``shard, first``: how many ids come before each shard.  A shard is what
+    one task wrote, so there are no more rows than tasks."""
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return (store.groupBy("shard").agg(F.sum("n_ids").alias("n"))
+                 .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
 
 
 def read_documents(store: DataFrame) -> DataFrame:
@@ -230,10 +242,10 @@ def read_documents(store: DataFrame) -> DataFrame:
                 ids = np.frombuffer(row["ids"], dtype=f"<u{row['width']}")
                 sums = [crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"]), pa.array(ends - starts),
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"] + row["before"]), pa.array(ends - starts),
                      pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (store.join(block_starts(store), ["shard", "block"])
+    return (store.join(F.broadcast(shard_starts(store)), "shard")
                  .mapInArrow(unpack, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 

@@ -3,6 +3,7 @@ trips, on small rows made up for the tests."""
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -109,6 +110,42 @@ def test_token_store_round_trip(spark, docs, tmp_path):
     assert picked == {i: library.encode(TEXTS[i] or "", add_special_tokens=False).ids + [1] for i in (0, 5, 13)}
 
 
+def test_token_store_of_equal_and_missing_ids_and_of_nothing(spark, tmp_path):
+    from tokenizers import Tokenizer
+    path = vocabulary.vocabulary_path("word_bpe_49k.json")
+    length = lambda text: len(Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids) + 1
+    in_order = [(None, "no id"), (2, None), (2, "equal ids"), (2, "in order of text"), (9, "last")]
+    rows = spark.createDataFrame(in_order[::-1], "doc_id long, text string")
+    for name, docs, wanted in (("some", rows, in_order), ("none", rows.limit(0), [])):
+        token_store.write_token_store(docs, str(tmp_path / name), path)
+        store = spark.read.schema(token_store.BLOCK_SCHEMA).parquet(str(tmp_path / name))
+        found = sorted((r.start, r.doc_id, r.n_tokens) for r in token_store.read_documents(store).collect())
+        starts = [sum(length(text) for _, text in wanted[:i]) for i in range(len(wanted))]
+        assert found == [(s, i, length(text)) for s, (i, text) in zip(starts, wanted)]
+
+
+def test_blocks_of_one_shard_follow_each_other(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "BLOCK_IDS", 50)
+    token_store.write_token_store(docs.coalesce(1), str(tmp_path / "store"),
+                                  vocabulary.vocabulary_path("word_bpe_49k.json"))
+    store = spark.read.parquet(str(tmp_path / "store"))
+    assert store.count() > store.select("shard").distinct().count()
+    rows = sorted((r.doc_id, r.start, r.n_tokens) for r in token_store.read_documents(store).collect())
+    assert [start for _, start, _ in rows] == [sum(n for _, _, n in rows[:i]) for i in range(len(rows))]
+
+
+def test_new_words_are_merged_as_the_library_does():
+    """Made-up words of letters that often merge, with marks after some."""
+    from tokenizers import Tokenizer
+    path, draw = vocabulary.vocabulary_path("word_bpe_49k.json"), random.Random(2)
+    word = lambda letters, most: "".join(draw.choices(letters, k=draw.randint(1, most)))
+    words = [word(letters, 20) + draw.choice(["", word("!.,-=*_#/()", 6)])
+             for letters in ("ano", "etaoinshrdlu", "aeéèüßöstr") for _ in range(5000)]
+    encoder = token_store.WordEncoder(vocabulary.read_bytes(path), "<u2")
+    library = Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(words)] == [e.ids for e in library]
+
+
 def test_words_whose_case_matters_before_it_is_lowered():
     """Made-up texts with special tokens and combining marks."""
     from tokenizers import Tokenizer
