@@ -1,6 +1,6 @@
 """Byte-level BPE in Spark's higher-order functions.
 
-A word (one match of the split pattern) is an array of its bytes' ids.  A fold
+A word (one match of the split pattern) is an array of its bytes.  A fold
 over the array joins, step by step, the neighbours whose union has the lowest
 rank, until no union has one.  The ranks are one literal, a hash table over
 pairs of tokens.  Decoding looks every id up in a literal array of pieces and
@@ -59,10 +59,24 @@ class RankMap:
     hash table: an array of slots, each ``[size, entry, entry, ...]`` with its
     keys at different places modulo ``size``.  An entry is key and rank in one
     number.  ``none``, the rank of pairs without union, is above all others.
+
+    Two bytes are looked up in a plain array, ``pairs``, at ``257 * first +
+    second``, with 256 for no second byte.  An entry holds their union's rank
+    and, in its lowest ``id_bits``, the first byte's id.
     """
     table: Column
+    pairs: Column
     none: int
 
+    @property
+    def id_bits(self) -> int:
+        return self.none.bit_length()
+
+    @property
+    def rank_at(self) -> int:
+        """Where the rank begins in the number of a part (see ``fold_word``)."""
+        return self.id_bits + PLACES.bit_length() - 1
+
     @classmethod
     def literal(cls, ranks: dict[bytes, int]) -> RankMap:
         none = (max(ranks.values(), default=0) + 2) | 1
@@ -78,10 +92,12 @@ class RankMap:
             size = next(n for n in count(1) if len({key % n for key in slot}) == len(slot))
             places = {key % size: entry for key, entry in slot.items()}
             table.append([size, *(places.get(i, 0) for i in range(size))])
-        return cls(F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>"), none)
-
-    def bound(self, table: Column) -> RankMap:
-        return RankMap(table, self.none)
+        single = [bytes([b]) for b in range(256)]
+        rank_at = cls(None, None, none).rank_at
+        pairs = [(ranks.get(first + second, none) if second else none) << rank_at | ranks[first]
+                 for first in single for second in [*single, b""]]
+        return cls(F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>"),
+                   F.from_json(F.lit(json.dumps(pairs)), "array<bigint>"), none)
 
     def union(self, left: Column, right: Column) -> Column:
         """The rank of two neighbours' union, which is also its id."""
@@ -100,7 +116,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fold_word(word: Column, ranks: RankMap) -> Column:
-    """Ids of one word, given as an array of the ids of its bytes.
+    """Ids of one word, given as an array of its bytes.
 
     The fold carries one number for every part of the word.  It holds, from the
     highest bits down, the rank of the part's union with the next one, the
@@ -108,36 +124,36 @@ def fold_word(word: Column, ranks: RankMap) -> Column:
     the first of the unions with the lowest rank.  An end mark stands on either
     side of the word.
     """
-    id_bits = ranks.none.bit_length()
-    mark = F.lit(ranks.none - 1).cast("bigint")
-    part_id = lambda part: part.bitwiseAND(F.lit((1 << id_bits) - 1))
-    place = lambda part: F.shiftright(part, id_bits).bitwiseAND(F.lit(PLACES - 1))
-    rank = lambda part: F.shiftright(part, id_bits + PLACES.bit_length() - 1)
-    number = lambda union, at, own: (union * PLACES + at) * (1 << id_bits) + own
+    id_bits, rank_at = ranks.id_bits, ranks.rank_at
+    bits = lambda part, low, high: part.bitwiseAND(F.lit((1 << high) - (1 << low)))
+    part_id = lambda part: bits(part, 0, id_bits)
+    rank = lambda part: F.shiftright(part, rank_at)
 
     def join_at(parts: Column, least: Column, at: Column) -> Column:
         before, joined, after = F.get(parts, at - 2), rank(least), part_id(F.get(parts, at + 1))
-        return F.concat(
-            F.slice(parts, 1, at - 2),
-            F.array(number(ranks.union(part_id(before), joined), place(before), part_id(before)),
-                    number(ranks.union(joined, after), place(least), joined)),
-            F.slice(parts, at + 2, F.size(parts)))
+        changed = F.array(
+            F.shiftleft(ranks.union(part_id(before), joined), rank_at) + bits(before, 0, rank_at),
+            F.shiftleft(ranks.union(joined, after), rank_at) + bits(least, id_bits, rank_at) + joined)
+        # Spark puts arrays together faster with flatten than with concat.
+        return F.flatten(F.array(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, F.size(parts))))
 
     def step(parts: Column, _: Column) -> Column:
         return _with(F.array_min(parts), lambda least: F.when(rank(least) >= ranks.none, parts).otherwise(
             _with(F.array_position(parts, least).cast("int"), lambda at: join_at(parts, least, at))))
 
-    def start(ids: Column) -> Column:
-        return F.transform(ids, lambda own, i: number(ranks.union(own, F.coalesce(F.get(ids, i + 1), mark)), i, own))
+    def first_part(byte: Column, at: Column) -> Column:
+        pair = byte * 257 + F.coalesce(F.get(word, at + 1), F.lit(256))
+        return F.get(ranks.pairs, pair) + F.shiftleft(at, id_bits)
 
-    marked = F.concat(F.array(mark), word.cast("array<bigint>"), F.array(mark))
-    return F.aggregate(F.slice(word, 2, F.size(word)), _with(marked, start), step,
+    mark = F.array(F.lit(ranks.none << rank_at | ranks.none - 1).cast("bigint"))
+    return F.aggregate(F.slice(word, 2, F.size(word)), F.flatten(F.array(mark, F.transform(word, first_part), mark)), step,
                        lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda p: part_id(p).cast("int")))
 
 
 def fold_words(words: Column, rank_map: RankMap) -> Column:
     """Ids of every word of an array."""
-    return _with(rank_map.table, lambda table: F.transform(words, lambda w: fold_word(w, rank_map.bound(table))))
+    return _with(rank_map.table, lambda table: _with(rank_map.pairs, lambda pairs: F.transform(
+        words, lambda w: fold_word(w, RankMap(table, pairs, rank_map.none)))))
 
 
 def join_pieces(ids: Column, pieces: list[bytes]) -> Column:
@@ -175,10 +191,9 @@ def repeated_words(docs: DataFrame, text_col: str = "text", sample_docs: int = S
     return often.select("word").filter(F.octet_length("word") <= LONGEST_FOLD)
 
 
-def byte_array(word: Column, byte_ids: np.ndarray) -> Column:
-    """The ids of a word's bytes."""
-    letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-    return F.transform(letters, lambda b: F.get(F.array(*map(F.lit, byte_ids.tolist())), F.ascii(b)))
+def byte_array(word: Column) -> Column:
+    """A word's bytes, as integers."""
+    return F.transform(F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ""), F.ascii)
 
 
 def nested_arrays(rows: list[list[bytes]], values: np.ndarray, width: int) -> pa.ListArray:
@@ -224,10 +239,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
     """
     content = vocabulary.read_bytes(rank_file)
     ranks = vocabulary.parse_ranks(content)
-    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
     rank_map = RankMap.literal(ranks)
     ahead = repeated_words(docs, text_col)
-    folded = ahead.select("word", F.get(fold_words(F.array(byte_array(F.col("word"), byte_ids)), rank_map), F.lit(0))
+    folded = ahead.select("word", F.get(fold_words(F.array(byte_array(F.col("word"))), rank_map), F.lit(0))
                           .alias("ids")).toArrow()
     # As Arrow bytes, the words take little room on the driver.
     known_words = spark.sparkContext.broadcast(write_table(folded))
@@ -262,7 +276,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], nested_arrays(runs, np.frombuffer(joined(runs), "<i4"), 4),
                  pa.array(places, pa.list_(pa.int32())),
-                 nested_arrays(words, byte_ids[np.frombuffer(joined(words), np.uint8)], 1)],
+                 nested_arrays(words, np.frombuffer(joined(words), np.uint8), 1)],
                 names=[*keep, "runs", "places", "words"])
 
     def complete(folded: Column) -> Column:
