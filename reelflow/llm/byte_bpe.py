@@ -1,10 +1,11 @@
 """Byte-level BPE in Spark's higher-order functions.
 
-A word (one match of the split pattern) is an array of its bytes.  A fold
-over the array joins, step by step, the neighbours whose union has the lowest
-rank, until no union has one.  The ranks are one literal, a hash table over
-pairs of tokens.  Decoding looks every id up in a literal array of pieces and
-joins them.
+A word (one match of the split pattern) is a row of its bytes, and two folds
+merge it.  The first goes through the merges of lowest rank in their order and
+makes each one in all words of a document at once.  The second works on one
+word: step by step it joins the neighbours whose union has the lowest rank,
+until no union has one.  The ranks are one literal, a hash table over pairs of
+tokens.  Decoding looks every id up in a literal array of pieces and joins them.
 
 Only distinct words are folded.  Words that occur repeatedly in a bounded
 sample of the documents are folded once and their ids handed to all tasks;
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, pairwise
 
 import numpy as np
@@ -43,6 +44,13 @@ SAMPLE_DOCS = 10_000
 LONGEST_FOLD = 200
 #: A power of two above the parts that a folded word can have.
 PLACES = 256
+#: Merges made in all words at once.  Each takes a pass over the words, so only
+#: the most frequent ones pay.
+FIRST_MERGES = 512
+#: Stands between words; no byte of UTF-8 has this value.
+BETWEEN = b"\xff"
+#: Groups in which words are folded ahead.
+AHEAD_GROUPS = 2048
 #: Documents that a task hands on at a time.
 HANDED_ON = 256
 
@@ -51,6 +59,25 @@ HANDED_ON = 256
 # The fold
 # --------------------------------------------------------------------------
 
+def first_merges(ranks: dict[bytes, int], most: int = FIRST_MERGES) -> list[tuple[str, str, bytes]]:
+    """Pair of symbols, new symbol and token of the merges with lowest ranks.
+
+    Making them one after the other equals joining the lowest union first as
+    long as every token arises from exactly two parts made before it: where its
+    ends are ends of parts, no earlier merge has crossed them.  The list ends
+    before the first token that does not.
+    """
+    merges: list[tuple[str, str, bytes]] = []
+    for token in sorted((t for t in ranks if len(t) > 1), key=ranks.get)[:most]:
+        parts = token.decode("latin-1")
+        for pair, symbol, _ in merges:
+            parts = parts.replace(pair, symbol)
+        if len(parts) != 2:
+            break
+        merges.append((parts, chr(256 + len(merges)), token))
+    return merges
+
+
 @dataclass(frozen=True)
 class RankMap:
     """Ranks of the unions of two tokens, as one literal of the plan.
@@ -60,12 +87,13 @@ class RankMap:
     keys at different places modulo ``size``.  An entry is key and rank in one
     number.  ``none``, the rank of pairs without union, is above all others.
 
-    Two bytes are looked up in a plain array, ``pairs``, at ``257 * first +
-    second``, with 256 for no second byte.  An entry holds their union's rank
-    and, in its lowest ``id_bits``, the first byte's id.
+    ``merges`` holds the first merges in order of rank, as pairs of symbols and
+    the symbol that takes their place, and ``symbols`` every symbol's id.  A
+    symbol is one character: a byte's own, or 256 and up for merged tokens.
     """
     table: Column
-    pairs: Column
+    merges: Column
+    symbols: Column
     none: int
 
     @property
@@ -92,12 +120,13 @@ class RankMap:
             size = next(n for n in count(1) if len({key % n for key in slot}) == len(slot))
             places = {key % size: entry for key, entry in slot.items()}
             table.append([size, *(places.get(i, 0) for i in range(size))])
-        single = [bytes([b]) for b in range(256)]
-        rank_at = cls(None, None, none).rank_at
-        pairs = [(ranks.get(first + second, none) if second else none) << rank_at | ranks[first]
-                 for first in single for second in [*single, b""]]
-        return cls(F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>"),
-                   F.from_json(F.lit(json.dumps(pairs)), "array<bigint>"), none)
+        merges = first_merges(ranks)
+        symbols = [ranks[bytes([b])] for b in range(256)] + [ranks[token] for _, _, token in merges]
+        literal = lambda value, kind: F.from_json(F.lit(json.dumps(value)), kind)
+        return cls(literal(table, "array<array<bigint>>"),
+                   literal([{"pair": pair, "symbol": symbol} for pair, symbol, _ in merges],
+                           "array<struct<pair: string, symbol: string>>"),
+                   literal(symbols, "array<bigint>"), none)
 
     def union(self, left: Column, right: Column) -> Column:
         """The rank of two neighbours' union, which is also its id."""
@@ -116,7 +145,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fold_word(word: Column, ranks: RankMap) -> Column:
-    """Ids of one word, given as an array of its bytes.
+    """Ids of one word, given as an array of the ids of its parts so far.
 
     The fold carries one number for every part of the word.  It holds, from the
     highest bits down, the rank of the part's union with the next one, the
@@ -141,9 +170,9 @@ def fold_word(word: Column, ranks: RankMap) -> Column:
         return _with(F.array_min(parts), lambda least: F.when(rank(least) >= ranks.none, parts).otherwise(
             _with(F.array_position(parts, least).cast("int"), lambda at: join_at(parts, least, at))))
 
-    def first_part(byte: Column, at: Column) -> Column:
-        pair = byte * 257 + F.coalesce(F.get(word, at + 1), F.lit(256))
-        return F.get(ranks.pairs, pair) + F.shiftleft(at, id_bits)
+    def first_part(own: Column, at: Column) -> Column:
+        union = ranks.union(own, F.coalesce(F.get(word, at + 1), F.lit(ranks.none - 1)))
+        return F.shiftleft(union, rank_at) + F.shiftleft(at, id_bits) + own
 
     mark = F.array(F.lit(ranks.none << rank_at | ranks.none - 1).cast("bigint"))
     return F.aggregate(F.slice(word, 2, F.size(word)), F.flatten(F.array(mark, F.transform(word, first_part), mark)), step,
@@ -151,9 +180,16 @@ def fold_word(word: Column, ranks: RankMap) -> Column:
 
 
 def fold_words(words: Column, rank_map: RankMap) -> Column:
-    """Ids of every word of an array."""
-    return _with(rank_map.table, lambda table: _with(rank_map.pairs, lambda pairs: F.transform(
-        words, lambda w: fold_word(w, RankMap(table, pairs, rank_map.none)))))
+    """Ids of every word; ``words`` is their bytes with ``BETWEEN`` in between."""
+    merged = F.aggregate(rank_map.merges, F.decode(words, "ISO-8859-1"),
+                         lambda text, merge: F.replace(text, merge["pair"], merge["symbol"]))
+
+    def fold(word: Column, table: Column, symbols: Column) -> Column:
+        own = F.transform(F.split(word, ""), lambda symbol: F.get(symbols, F.ascii(symbol)))
+        return _with(own, lambda ids: fold_word(ids, replace(rank_map, table=table)))
+
+    return _with(rank_map.table, lambda table: _with(rank_map.symbols, lambda symbols: F.transform(
+        F.split(merged, BETWEEN.decode("latin-1")), lambda word: fold(word, table, symbols))))
 
 
 def join_pieces(ids: Column, pieces: list[bytes]) -> Column:
@@ -191,17 +227,21 @@ def repeated_words(docs: DataFrame, text_col: str = "text", sample_docs: int = S
     return often.select("word").filter(F.octet_length("word") <= LONGEST_FOLD)
 
 
-def byte_array(word: Column) -> Column:
-    """A word's bytes, as integers."""
-    return F.transform(F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ""), F.ascii)
+def fold_ahead(words: DataFrame, rank_map: RankMap) -> DataFrame:
+    """``word, ids`` of distinct words, folded in groups."""
+    groups = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(AHEAD_GROUPS)).alias("part")).agg(F.collect_list("word").alias("word"))
+    latin = F.transform("word", lambda w: F.decode(F.encode(w, "UTF-8"), "ISO-8859-1"))
+    joined = F.encode(F.array_join(latin, BETWEEN.decode("latin-1")), "ISO-8859-1")
+    folded = groups.select("word", fold_words(joined, rank_map).alias("ids"))
+    return folded.select(F.inline(F.arrays_zip("word", "ids")))
 
 
-def nested_arrays(rows: list[list[bytes]], values: np.ndarray, width: int) -> pa.ListArray:
-    """Every row's parts as arrays; ``values`` are those of all parts in a row,
-    and ``width`` is the number of bytes for each."""
+def nested_ids(rows: list[list[bytes]]) -> pa.ListArray:
+    """Every row's runs of ids (little-endian 32-bit integers) as arrays."""
+    runs = [run for row in rows for run in row]
     ends = lambda parts, each: pa.array(np.cumsum([0, *map(len, parts)]) // each, pa.int32())
-    parts = pa.ListArray.from_arrays(ends([p for row in rows for p in row], width), pa.array(values, pa.int32()))
-    return pa.ListArray.from_arrays(ends(rows, 1), parts)
+    ids = pa.array(np.frombuffer(b"".join(runs), "<i4"), pa.int32())
+    return pa.ListArray.from_arrays(ends(rows, 1), pa.ListArray.from_arrays(ends(runs, 4), ids))
 
 
 def write_table(table: pa.Table) -> bytes:
@@ -240,15 +280,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
     content = vocabulary.read_bytes(rank_file)
     ranks = vocabulary.parse_ranks(content)
     rank_map = RankMap.literal(ranks)
-    ahead = repeated_words(docs, text_col)
-    folded = ahead.select("word", F.get(fold_words(F.array(byte_array(F.col("word"))), rank_map), F.lit(0))
-                          .alias("ids")).toArrow()
+    folded = fold_ahead(repeated_words(docs, text_col), rank_map).toArrow()
     # As Arrow bytes, the words take little room on the driver.
     known_words = spark.sparkContext.broadcast(write_table(folded))
     del ranks, folded
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A text's other words (``words``, each once), where they stand
+        """A text's other words (``words``, each once, joined), where they stand
         (``places`` in ``words``) and the ids of the known words before, between
         and after them (``runs``)."""
         import regex
@@ -271,12 +309,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
                     run.append(ids)
                 runs.append([*own_runs, b"".join(run)])
                 places.append(own_places)
-                words.append([w.encode() for w in own_words])
-            joined = lambda rows: b"".join(part for row in rows for part in row)
+                words.append(BETWEEN.join(w.encode() for w in own_words))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], nested_arrays(runs, np.frombuffer(joined(runs), "<i4"), 4),
-                 pa.array(places, pa.list_(pa.int32())),
-                 nested_arrays(words, np.frombuffer(joined(words), np.uint8), 1)],
+                [*batch.columns[:-1], nested_ids(runs), pa.array(places, pa.list_(pa.int32())), pa.array(words, pa.binary())],
                 names=[*keep, "runs", "places", "words"])
 
     def complete(folded: Column) -> Column:
@@ -287,7 +322,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
 
     kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
     texts = docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(
-        split, f"{kept}runs array<array<int>>, places array<int>, words array<array<int>>")
+        split, f"{kept}runs array<array<int>>, places array<int>, words binary")
     return texts.select(*keep, _with(fold_words(F.col("words"), rank_map), complete).alias("ids"))
 
 

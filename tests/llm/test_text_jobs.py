@@ -80,6 +80,21 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, docs):
     assert byte_bpe.encode_documents(spark, empty(docs), path).collect() == []
 
 
+def test_byte_bpe_of_words_seen_once(spark):
+    """Made-up words that no sample knows, with runs of equal letters and all
+    kinds of bytes."""
+    import tiktoken
+    path = vocabulary.vocabulary_path("byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=vocabulary.SPLIT_PATTERN, special_tokens={},
+                                mergeable_ranks=vocabulary.parse_ranks(vocabulary.read_bytes(path)))
+    draw = random.Random(5)
+    parts = ["the", "er", "a", "aa", "s", "ss", "tion", "ll", "é", "ÿ", "ß", "ñ", "漢", "я", "0", "00", "=", "==", "-", "\x00", "🙂"]
+    texts = [" ".join("".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(60)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in byte_bpe.encode_documents(spark, docs, path).collect()}
+    assert found == {i: library.encode_ordinary(text) for i, text in enumerate(texts)}
+
+
 def test_long_white_space_is_encoded_like_the_library_does():
     import tiktoken
     content = vocabulary.read_bytes(vocabulary.vocabulary_path("byte_bpe_multi_50k.tiktoken"))
