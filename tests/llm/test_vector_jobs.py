@@ -49,8 +49,13 @@ def test_fewer_vectors_than_asked_for(spark, vectors, count):
         assert len(found) == count * max(0, count - 1)
 
 
-def test_nearest_vectors_of_a_small_table(spark, vectors):
-    found = nearest_vectors.nearest_neighbours(spark, spark.createDataFrame(vectors, SCHEMA), F.col("vec_id") % 100 == 0)
+@pytest.mark.parametrize("piece", [nearest_vectors.PIECE, 8])
+def test_nearest_vectors_with_every_bucket_probed(spark, vectors, monkeypatch, piece):
+    """Looking into all buckets finds all neighbours, also where buckets are
+    dealt in pieces."""
+    monkeypatch.setattr(nearest_vectors, "PIECE", piece)
+    found = nearest_vectors.nearest_neighbours(spark, spark.createDataFrame(vectors, SCHEMA), F.col("vec_id") % 100 == 0,
+                                               probes=32)
     distance = lambda a, b: float(np.sqrt(((a - b) ** 2).sum()))
     rows = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect())
     wanted = expected(vectors, 100, 10, distance, False)
@@ -58,22 +63,33 @@ def test_nearest_vectors_of_a_small_table(spark, vectors):
     assert np.allclose([r[3] for r in rows], [r[3] for r in wanted], rtol=0, atol=1e-12)
 
 
-def test_recall_of_bucket_search(spark):
-    """With few candidates a query, most true neighbours are still found."""
+@pytest.mark.parametrize("count", [400, 4000])
+def test_recall_of_bucket_search(spark, count):
+    """Most true neighbours are found, in small tables and larger ones."""
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 64))
-    x = (centres[rng.integers(60, size=4000)] + 0.7 * rng.normal(size=(4000, 64))).round(6)
+    x = (centres[rng.integers(60, size=count)] + 0.7 * rng.normal(size=(count, 64))).round(6)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
-    found = nearest_vectors.nearest_neighbours(spark, table, F.col("vec_id") % 40 == 0, candidates=2000).collect()
+    found = nearest_vectors.nearest_neighbours(spark, table, F.col("vec_id") % 40 == 0).collect()
     got = {(r.query_id, r.vec_id) for r in found}
     true = set()
-    for i in range(0, 4000, 40):
+    for i in range(0, count, 40):
         apart = ((x - x[i]) ** 2).sum(axis=1)
         apart[i] = np.inf
         true |= {(i, int(j)) for j in np.argsort(apart)[:10]}
     assert len(got & true) >= 0.9 * len(true)
 
 
+def test_comparisons_grow_more_slowly_than_the_table():
+    """A hundred times the vectors take at most twenty times the comparisons."""
+    def compared(vectors):
+        axes = nearest_vectors.joined_axes(vectors, 64)
+        return vectors * nearest_vectors.probes_for(axes) / np.prod(axes, dtype=float)
+
+    for vectors in (2_000, 50_000, 1_000_000, 10**9):
+        assert compared(100 * vectors) <= 20 * compared(vectors)
+
+
 def test_stored_vectors(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     queries = spark.read.parquet(f"{folder}/embeddings.parquet").filter("vec_id % 50 = 0").count()
