@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 
+#: Memberships that a partition is meant to hold while scores are worked out.
+PART_MEMBERSHIPS = 100_000
+
 
 def _normalise(edges: DataFrame) -> DataFrame:
     return (edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
@@ -100,31 +103,50 @@ def member_scores(spark: SparkSession, members: DataFrame, damping: float = 0.85
     what it gets to its members in equal parts.  ``members`` has distinct
     ``group, member`` rows and should be stored.  Scores add up to 1.
 
-    One step maps scores to ``step(score)``, the right side of the equation.
-    Its linear part has real eigenvalues between 0 and ``damping``, so the steps
-    are combined by Chebyshev's recurrence, which takes about 20 rounds where
-    plain repetition takes about 90.  If ``step(score)`` differs from ``score``
-    nowhere by more than ``t / (1 + t)`` of ``(1 - damping) / N``, the solution
+    The equation is linear, and symmetric once members are weighted by
+    ``1 / groups``, so conjugate gradients solve it.  They start from what the
+    scores would be without damping, the share of all memberships, and take 4
+    or 5 rounds on credit lists.  What a score still lacks is its ``rest``.  If
+    no ``rest`` exceeds ``t / (1 + t)`` of ``(1 - damping) / N``, the solution
     lies between ``1 - t`` and ``1 + t`` times ``score``; with ``t`` as
     ``tolerance``, this is when the rounds end.
+
+    The memberships are kept dealt both by member and by group, so a round
+    moves only the parts handed over.
     """
     config.ensure_checkpoint_dir(spark)
-    state = members.groupBy("member").agg(F.count(F.lit(1)).alias("groups")).checkpoint()
-    count = state.count()
-    if not count:
+    parts = 1 + members.count() // PART_MEMBERSHIPS
+    by_member = members.select("member", "group").repartition(parts, "member").persist()
+    by_group = members.select("group", "member").repartition(parts, "group").persist()
+    try:
+        return _solve_scores(by_member, by_group, damping, tolerance)
+    finally:
+        by_member.unpersist()
+        by_group.unpersist()
+
+
+def _solve_scores(by_member: DataFrame, by_group: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    state = by_member.groupBy("member").agg(F.count(F.lit(1)).alias("groups")).checkpoint()
+    total = state.agg(F.count(F.lit(1)).alias("members"), F.sum("groups").alias("memberships")).first()
+    if not total["members"]:
         return state.select("member", F.lit(0.0).alias("score"))
-    base = (1 - damping) / count
-    state = state.withColumns({"score": F.lit(1 / count), "earlier": F.lit(0.0)})
-    spread, weight = damping / (2 - damping), 1.0
-    while True:
-        handed = members.join(state.select("member", (F.col("score") / F.col("groups")).alias("part")), "member")
-        held = handed.groupBy("group").agg(F.avg("part").alias("part"))
-        received = members.join(held, "group").groupBy("member").agg(F.sum("part").alias("received"))
-        state = state.join(received, "member").withColumn(
-            "change", F.lit(base) + damping * F.col("received") - F.col("score")).checkpoint()
-        if state.agg(F.max(F.abs("change"))).first()[0] <= base * tolerance / (1 + tolerance):
-            return state.select("member", "score")
-        faster = F.col("score") + F.col("change") * (2 / (2 - damping))
-        state = state.select("member", "groups", F.col("score").alias("earlier"),
-                             (weight * (faster - F.col("earlier")) + F.col("earlier")).alias("score"))
-        weight = 1 / (1 - spread**2 * weight / (2 if weight == 1 else 4))
+    sizes = by_group.groupBy("group").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    base = (1 - damping) / total["members"]
+    share = F.col("groups") / total["memberships"]
+    rest = F.lit(base) - (1 - damping) * share
+    state = state.select("member", "groups", share.alias("score"), rest.alias("rest"), rest.alias("way"))
+    weighted = lambda a, b: F.sum(F.col(a) * F.col(b) / F.col("groups"))
+    measure = lambda s: s.agg(F.max(F.abs("rest")).alias("most"), weighted("rest", "rest").alias("square")).first()
+    left = measure(state)
+    while left["most"] > base * tolerance / (1 + tolerance):
+        handed = by_member.join(state.select("member", (F.col("way") / F.col("groups")).alias("part")), "member")
+        held = handed.groupBy("group").agg(F.sum("part").alias("held")).join(sizes, "group")
+        received = (by_group.join(held.select("group", (F.col("held") / F.col("size")).alias("part")), "group")
+                            .groupBy("member").agg(F.sum("part").alias("received")))
+        state = state.join(received, "member").withColumn("step", F.col("way") - damping * F.col("received")).checkpoint()
+        length = left["square"] / state.agg(weighted("way", "step")).first()[0]
+        state = state.select("member", "groups", "way", (F.col("score") + length * F.col("way")).alias("score"),
+                             (F.col("rest") - length * F.col("step")).alias("rest"))
+        before, left = left, measure(state)
+        state = state.withColumn("way", F.col("rest") + left["square"] / before["square"] * F.col("way"))
+    return state.select("member", "score")

@@ -53,6 +53,19 @@ def test_influence_where_one_member_is_everywhere(spark):
     assert member_scores(spark, spark.createDataFrame([], "group long, member long")).collect() == []
 
 
+def test_influence_takes_few_rounds(spark, monkeypatch):
+    """Every round moves all memberships, and stores its scores once."""
+    rng = np.random.default_rng(5)
+    rows = sorted({(g, int(m)) for g in range(200) for m in rng.zipf(1.5, 20) % 150})
+    table, stored = spark.createDataFrame(rows, "group long, member long"), []
+    store = type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda df, *args: stored.append(1) or store(df, *args))
+    scores = {r.member: r.score for r in member_scores(spark, table).collect()}
+    want = solved([{m for h, m in rows if h == g} for g in range(200)])
+    assert max(abs(scores[m] / want[m] - 1) for m in want) < 1e-4
+    assert len(stored) <= 12
+
+
 # ---- similar sets -----------------------------------------------------------
 
 @pytest.mark.parametrize("block_entries", [2000, 3])
