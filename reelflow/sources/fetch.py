@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,12 +63,18 @@ def read_reply(body: str | None) -> str | None:
     return "not_found" if not isinstance(code, bool) and code == NOT_FOUND_CODE else "ok"
 
 
+def read_replies(bodies: pa.Array) -> pa.Array:
+    """``read_reply`` of every text.  A batch holds whole replies, so only one at
+    a time becomes a Python string."""
+    return pa.array((read_reply(body.as_py()) for body in bodies), pa.string())
+
+
 def reply_kind(body: Column) -> Column:
     """``read_reply`` of every text.  Spark's JSON functions accept single
     quotes and trailing text, so the strict test runs in Arrow batches."""
-    @F.pandas_udf("string")
-    def kind(bodies: pd.Series) -> pd.Series:
-        return bodies.map(read_reply).astype(object)
+    @F.arrow_udf("string")
+    def kind(bodies: pa.Array) -> pa.Array:
+        return read_replies(bodies)
 
     # Not deterministic, so that Spark does not parse again where the result is filtered.
     return kind.asNondeterministic()(body)

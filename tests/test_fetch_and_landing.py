@@ -3,7 +3,9 @@ and line classification."""
 
 import datetime
 import json
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelflow.sources import fetch, landing, resumable
@@ -145,3 +147,14 @@ def test_replies_must_be_one_json_value(spark):
     for body, kind in replies.items():
         live = fetch.fetch_one(1, lambda key, attempt: fetch.Reply(200, body), max_attempts=1)
         assert (live["ok"], live["error"] == fetch.NOT_FOUND) == (kind == "ok", kind == "not_found")
+
+
+def test_replies_become_python_strings_one_at_a_time():
+    """Forty replies of 1 MB each, made up for the test."""
+    bodies = pa.array(['{"overview": "' + "x" * 1_000_000 + '"}'] * 38 + [None, '{"status_code": 34}'])
+    tracemalloc.start()
+    kinds = fetch.read_replies(bodies).to_pylist()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kinds == ["ok"] * 38 + [None, "not_found"]
+    assert most < 10_000_000
