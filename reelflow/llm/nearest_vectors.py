@@ -3,8 +3,10 @@
 A vector is scaled to length 1 and turned by a pseudo-random rotation: three
 rounds of random signs and a fast Hadamard transform.  Its hash is the signed
 axis it lies nearest to.  Every table has rotations of its own.  A query looks
-into the buckets of its nearest axes in every table (multiprobe), and the
-candidates found there are ranked by their exact distance.
+into the buckets of its nearest axes in every table (multiprobe), equally many
+however large the table is, and the candidates found there are ranked by their
+exact distance.  A query that meets too few vectors this way looks into all
+buckets of one table, which hold every vector once.
 
 Rows are dealt by table and bucket, and each task compares one bucket's queries
 with its vectors as a block of numbers, keeping only the best for each query.
@@ -32,9 +34,7 @@ from reelflow.llm.vectors import best_per_query, distinct_vectors, usable
 from reelflow.sources import tables
 
 TABLES = 16
-PROBES = 3
-#: Vectors a query should meet in all its buckets, repeats included.
-CANDIDATES = 25_000
+PROBES = 8
 #: Vectors that a piece of a bucket is meant to hold.
 PIECE = 4096
 
@@ -49,9 +49,9 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """The ``probes`` signed axes nearest to each vector after the table's
-    rotation, nearest first."""
+def nearest_axes(vectors: np.ndarray, table: int, probes: int | None) -> np.ndarray:
+    """The ``probes`` signed axes (None: all) nearest to each vector after the
+    table's rotation, nearest first."""
     size = vectors.shape[1]
     width = max(2, 1 << (size - 1).bit_length())
     signs = np.random.default_rng([table, width]).choice([-1.0, 1.0], size=(3, width))
@@ -62,7 +62,7 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(np.concatenate([-turned, turned], axis=1), axis=1, kind="stable")[:, :probes]
 
 
-def hashed(rows: DataFrame, tables_: int, probes: int) -> DataFrame:
+def hashed(rows: DataFrame, tables_: int, probes: int | None) -> DataFrame:
     """One row for every table and probe: ``number, vector, table, bucket``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +107,7 @@ def nearest_in_block(k: int):
 
 
 def nearest_neighbours(spark: SparkSession, rows: DataFrame, is_query: Column, k: int = 10, tables_: int = TABLES,
-                       candidates: int = CANDIDATES, id_col: str = "vec_id",
+                       probes: int = PROBES, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score`` (Euclidean distance) for the rows of
     ``rows`` where ``is_query`` holds, searched among all rows."""
@@ -120,14 +120,22 @@ def nearest_neighbours(spark: SparkSession, rows: DataFrame, is_query: Column, k
 
     table = distinct.agg(F.count(F.lit(1)).alias("vectors"), F.max(F.size("vector")).alias("length")).first()
     axes = 2 << max(1, ((table["length"] or 1) - 1).bit_length())
-    probes = max(PROBES, min(axes, -(-candidates * axes // (tables_ * max(1, table["vectors"])))))
     pieces = max(1, table["vectors"] // (axes * PIECE))
     index = hashed(distinct, tables_, 1).withColumn("piece", F.pmod(F.xxhash64("number"), F.lit(pieces).cast("bigint")))
-    probing = hashed(asked.select(F.col("query").alias("number"), "vector").dropDuplicates(["number"]), tables_, probes)
-    probing = probing.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(pieces - 1).cast("bigint"))))
+    every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(pieces - 1).cast("bigint")))
     key = ["table", "bucket", "piece"]
-    near = index.groupBy(*key).cogroup(probing.groupBy(*key)).applyInArrow(
-        nearest_in_block(k + 1), "query bigint, number bigint, score double")
+
+    def met(queries: DataFrame, tables_: int, probes: int | None) -> DataFrame:
+        probing = hashed(queries, tables_, probes).withColumn("piece", every_piece)
+        return index.filter(F.col("table") < tables_).groupBy(*key).cogroup(probing.groupBy(*key)).applyInArrow(
+            nearest_in_block(k + 1), "query bigint, number bigint, score double")
+
+    queries = asked.select(F.col("query").alias("number"), "vector").dropDuplicates(["number"])
+    near = met(queries, tables_, probes).groupBy("query", "number").agg(F.min("score").alias("score")).checkpoint()
+    enough = near.groupBy("query").count().filter(F.col("count") > k).select(F.col("query").alias("number"))
+    short = queries.join(enough, "number", "left_anti").checkpoint()
+    if not short.isEmpty():
+        near = near.unionByName(met(short, 1, None))
     found = near.groupBy("query", "number").agg(F.min("score").alias("score"))
     found = found.join(distinct.select("number", "ids"), "number")
     return best_per_query(found, asked.select("query", "query_id"), k, F.col("score").asc())

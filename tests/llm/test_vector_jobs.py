@@ -58,13 +58,24 @@ def test_nearest_vectors_of_a_small_table(spark, vectors):
     assert np.allclose([r[3] for r in rows], [r[3] for r in wanted], rtol=0, atol=1e-12)
 
 
+def test_buckets_looked_into_do_not_depend_on_the_number_of_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1200, 16)))]
+    asked, hashed = [], nearest_vectors.hashed
+    monkeypatch.setattr(nearest_vectors, "hashed", lambda df, tables, probes: asked.append(probes) or hashed(df, tables, probes))
+    for count in (300, 1200):
+        table = spark.createDataFrame(rows[:count], "vec_id long, embedding array<double>")
+        nearest_vectors.nearest_neighbours(spark, table, F.col("vec_id") % 100 == 0)
+    assert asked == [1, nearest_vectors.PROBES] * 2
+
+
 def test_recall_of_bucket_search(spark):
-    """With few candidates a query, most true neighbours are still found."""
+    """Looking into few of the buckets still finds most true neighbours."""
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 64))
     x = (centres[rng.integers(60, size=4000)] + 0.7 * rng.normal(size=(4000, 64))).round(6)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
-    found = nearest_vectors.nearest_neighbours(spark, table, F.col("vec_id") % 40 == 0, candidates=2000).collect()
+    found = nearest_vectors.nearest_neighbours(spark, table, F.col("vec_id") % 40 == 0).collect()
     got = {(r.query_id, r.vec_id) for r in found}
     true = set()
     for i in range(0, 4000, 40):
