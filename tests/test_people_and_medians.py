@@ -5,9 +5,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reelflow.operators import similarity
 from reelflow.operators.graph import member_scores
 from reelflow.operators.selection import lower_medians
 from reelflow.operators.similarity import similar_sets
@@ -85,6 +87,34 @@ def test_similar_sets(spark, min_jaccard, block_entries):
     assert want
 
 
+def test_pairs_of_sets_are_not_moved_between_tasks(spark):
+    """There can be many more pairs than sets, so only sets are shuffled."""
+    table = spark.createDataFrame([(i, ["a", f"b{i % 3}"]) for i in range(9)], "id long, elements array<string>")
+    pairs = similar_sets(table)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
+    assert sorted((r.id, r.similar_id, r.shared) for r in pairs.collect()) == [
+        (i, j, 1 + (i % 3 == j % 3)) for i, j in combinations(range(9), 2)]
+
+
+def test_few_and_no_similar_sets(spark):
+    """Most blocks of sets are empty here."""
+    sets = lambda *rows: spark.createDataFrame(rows, "id long, elements array<string>")
+    assert list(map(tuple, similar_sets(sets((2, ["a", None, "b"]), (1, ["b", None]))).collect())) == [(1, 2, 1, 0.25)]
+    assert similar_sets(sets((1, ["a"]), (2, ["b"]), (3, [None]), (4, []))).collect() == []
+    assert similar_sets(sets((1, ["a"])).filter("id > 1")).collect() == []
+
+
+def test_shared_elements_are_counted_in_parts(monkeypatch):
+    elements = pa.array([["a", "b", "c"], ["b", "c"], [], ["c", "d"], ["e"]])
+    every = np.ones(5, dtype=bool)
+    want = {(i, j): len(set(a) & set(b)) for i, a in enumerate(elements.to_pylist()) for j, b in enumerate(elements.to_pylist())}
+    for matches in (1, 4, 1000):
+        monkeypatch.setattr(similarity, "MATCHES", matches)
+        found = [pair for part in similarity.count_shared(elements, every, every) for pair in zip(*map(np.ndarray.tolist, part))]
+        assert sorted(found) == sorted((i, j, n) for (i, j), n in want.items() if n)
+
+
 def test_least_similarity_of_movies(spark, data_dir):
     every = people.similar_movies_job(spark, f"{data_dir}/sf0.001").collect()
     limit = sorted(r.jaccard for r in every)[len(every) // 2]
