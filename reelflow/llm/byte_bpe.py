@@ -21,6 +21,7 @@ rows get equal ids; an empty table gives an empty result.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
@@ -51,6 +52,24 @@ HANDED_ON = 256
 # The fold
 # --------------------------------------------------------------------------
 
+def last_union(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] | None:
+    """The two parts from which merging makes a token.
+
+    Inside a longer word the token comes about by the same unions in the same
+    order, so no other two parts of it ever become neighbours.  None if merging
+    the token's bytes doesn't lead to it.
+    """
+    parts = [token[i:i + 1] for i in range(len(token))]
+    while len(parts) > 2:
+        unions = [ranks.get(a + b, math.inf) for a, b in pairwise(parts)]
+        least = min(unions)
+        if least == math.inf:
+            return None
+        at = unions.index(least)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return tuple(parts) if len(parts) == 2 else None
+
+
 @dataclass(frozen=True)
 class RankMap:
     """Ranks of the unions of two tokens, as one literal of the plan.
@@ -82,11 +101,9 @@ class RankMap:
         none = (max(ranks.values(), default=0) + 2) | 1
         slots: list[dict[int, int]] = [{} for _ in range(SLOTS)]
         for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    key = (left + 1) * none + right
-                    slots[key % SLOTS][key] = key * none + rank
+            if last := last_union(token, ranks):
+                key = (ranks[last[0]] + 1) * none + ranks[last[1]]
+                slots[key % SLOTS][key] = key * none + rank
         table = []
         for slot in slots:
             size = next(n for n in count(1) if len({key % n for key in slot}) == len(slot))

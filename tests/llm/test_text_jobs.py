@@ -80,6 +80,14 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, docs):
     assert byte_bpe.encode_documents(spark, empty(docs), path).collect() == []
 
 
+def test_rank_table_holds_only_unions_that_merging_makes():
+    """A token has one such union, however many ways there are to cut it."""
+    ranks = {token: i for i, token in enumerate([b"a", b"b", b"c", b"bc", b"ab", b"abc", b"cab", b"aaab"])}
+    assert [byte_bpe.last_union(t, ranks) for t in (b"a", b"ab", b"abc", b"cab")] == [
+        None, (b"a", b"b"), (b"a", b"bc"), (b"c", b"ab")]
+    assert byte_bpe.last_union(b"aaab", ranks) is None
+
+
 def test_byte_bpe_of_words_seen_once(spark):
     """Made-up words that no sample knows, with runs of equal letters and all
     kinds of bytes."""
