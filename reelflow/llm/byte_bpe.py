@@ -35,8 +35,6 @@ from reelflow.functions.shipping import ship_by_value
 from reelflow.llm import vocabulary
 from reelflow.sources import tables
 
-#: Slots of the rank map; a power of two.
-SLOTS = 1 << 16
 #: Documents from which repeated words are taken, at most (about).
 SAMPLE_DOCS = 10_000
 #: A fold takes time in proportion to the square of a word's length; longer
@@ -72,24 +70,23 @@ def last_union(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] | N
 
 @dataclass(frozen=True)
 class RankMap:
-    """Ranks of the unions of two tokens, as one literal of the plan.
+    """Ranks of the unions of two tokens, as two literals of the plan.
 
-    A pair of token ids makes one number, its key.  The literal is a perfect
-    hash table: an array of slots, each ``[size, entry, entry, ...]`` with its
-    keys at different places modulo ``size``.  An entry is key and rank in one
-    number.  ``none``, the rank of pairs without union, is above all others.
+    The unions with the same left token keep the distances of their right
+    tokens' ids in ``entries``, and ``offsets`` tells for each left token where
+    id 0 would stand.  Offsets are such that no two unions share a place.  An
+    entry is the left token's id plus 1 and, in its lowest ``id_bits``, the rank.
 
-    Two bytes are looked up in a plain array, ``pairs``, at ``257 * first +
-    second``, with 256 for no second byte.  An entry holds their union's rank
-    and, in its lowest ``id_bits``, the first byte's id.
+    ``end``, the id of an end mark, is above those of all tokens.  Tokens may
+    number up to 2 ** 18.
     """
-    table: Column
-    pairs: Column
-    none: int
+    entries: Column
+    offsets: Column
+    end: int
 
     @property
     def id_bits(self) -> int:
-        return self.none.bit_length()
+        return (self.end + 1).bit_length()
 
     @property
     def rank_at(self) -> int:
@@ -98,33 +95,52 @@ class RankMap:
 
     @classmethod
     def literal(cls, ranks: dict[bytes, int]) -> RankMap:
-        none = (max(ranks.values(), default=0) + 2) | 1
-        slots: list[dict[int, int]] = [{} for _ in range(SLOTS)]
+        end = max(ranks.values(), default=0) + 1
+        rights: dict[int, dict[int, int]] = {}
         for token, rank in ranks.items():
             if last := last_union(token, ranks):
-                key = (ranks[last[0]] + 1) * none + ranks[last[1]]
-                slots[key % SLOTS][key] = key * none + rank
-        table = []
-        for slot in slots:
-            size = next(n for n in count(1) if len({key % n for key in slot}) == len(slot))
-            places = {key % size: entry for key, entry in slot.items()}
-            table.append([size, *(places.get(i, 0) for i in range(size))])
-        single = [bytes([b]) for b in range(256)]
-        rank_at = cls(None, None, none).rank_at
-        pairs = [(ranks.get(first + second, none) if second else none) << rank_at | ranks[first]
-                 for first in single for second in [*single, b""]]
-        return cls(F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>"),
-                   F.from_json(F.lit(json.dumps(pairs)), "array<bigint>"), none)
+                rights.setdefault(ranks[last[0]], {})[ranks[last[1]]] = rank
+        # With room for twice the unions or more, a free place is soon found.
+        room = 2 << len(ranks).bit_length()
+        entries, offsets = np.zeros(room + end + 1, dtype=np.int64), np.zeros(end + 1, dtype=np.int64)
+        rng, id_bits = np.random.default_rng(3), cls(None, None, end).id_bits
+        for left, unions in sorted(rights.items(), key=lambda item: -len(item[1])):
+            places = np.fromiter(unions, np.int64)
+            while entries[places + offsets[left]].any():
+                offsets[left] = rng.integers(room)
+            entries[places + offsets[left]] = (left + 1 << id_bits) + np.fromiter(unions.values(), np.int64)
+        literal = lambda values: F.from_json(F.lit(json.dumps(values.tolist(), separators=(",", ":"))), "array<bigint>")
+        return cls(literal(entries), literal(offsets), end)
 
     def union(self, left: Column, right: Column) -> Column:
-        """The rank of two neighbours' union, which is also its id."""
-        def in_slot(key: Column, slot: Column) -> Column:
-            entry = F.get(slot, (key % F.get(slot, F.lit(0)) + 1).cast("int"))
-            return _with(entry - key * self.none,
-                         lambda rank: F.when((rank >= 0) & (rank < self.none), rank).otherwise(F.lit(self.none)))
+        """The rank of two neighbours' union, which is also its id.  Without
+        union, a number of more than ``id_bits``."""
+        # Only an entry of the same left token leaves nothing above the rank.
+        return F.get(self.entries, F.get(self.offsets, left) + right).bitwiseXOR(F.shiftleft(left + 1, self.id_bits))
+
+
+class FirstParts:
+    """The numbers with which the fold of a word begins (see ``fold_word``), one
+    for each of its bytes."""
 
-        return _with((left + 1) * self.none + right, lambda key: _with(
-            F.get(self.table, key.bitwiseAND(F.lit(SLOTS - 1)).cast("int")), lambda slot: in_slot(key, slot)))
+    def __init__(self, ranks: dict[bytes, int]):
+        sizes = RankMap(None, None, max(ranks.values(), default=0) + 1)
+        single = [bytes([b]) for b in range(256)]
+        none = 1 << sizes.id_bits
+        # At 257 * first + second byte, with 256 for no second byte.
+        self.pairs = np.array([(ranks.get(first + second, none) if second else none) << sizes.rank_at | ranks[first]
+                               for first in single for second in [*single, b""]])
+        self.id_bits = sizes.id_bits
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        """Those of all words in a row."""
+        first = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = lengths.cumsum()
+        second = np.append(first, 256)[1:]
+        second[ends - 1] = 256
+        places = np.arange(1, len(first) + 1) - np.repeat(ends - lengths, lengths)
+        return self.pairs[first * 257 + second] + (places << self.id_bits)
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -133,44 +149,45 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fold_word(word: Column, ranks: RankMap) -> Column:
-    """Ids of one word, given as an array of its bytes.
+    """Ids of one word, given as an array of its parts, which are single bytes
+    at first (see ``FirstParts``).
 
     The fold carries one number for every part of the word.  It holds, from the
     highest bits down, the rank of the part's union with the next one, the
-    place where the part began, and the part's id.  The least number thus marks
-    the first of the unions with the lowest rank.  An end mark stands on either
-    side of the word.
+    place where the part began (from 1), and the part's id.  The least number
+    thus marks the first of the unions with the lowest rank.  An end mark, with
+    place 0, stands on either side of the word.
     """
     id_bits, rank_at = ranks.id_bits, ranks.rank_at
     bits = lambda part, low, high: part.bitwiseAND(F.lit((1 << high) - (1 << low)))
     part_id = lambda part: bits(part, 0, id_bits)
-    rank = lambda part: F.shiftright(part, rank_at)
 
-    def join_at(parts: Column, least: Column, at: Column) -> Column:
-        before, joined, after = F.get(parts, at - 2), rank(least), part_id(F.get(parts, at + 1))
+    def position(parts: Column, place: Column) -> Column:
+        # Both end marks count as lying before it.
+        return F.size(F.filter(parts, lambda part: bits(part, id_bits, rank_at) < place))
+
+    def join_at(parts: Column, least: Column, at: Column, joined: Column) -> Column:
+        before, after = F.get(parts, at - 2), part_id(F.get(parts, at + 1))
         changed = F.array(
             F.shiftleft(ranks.union(part_id(before), joined), rank_at) + bits(before, 0, rank_at),
             F.shiftleft(ranks.union(joined, after), rank_at) + bits(least, id_bits, rank_at) + joined)
         # Spark puts arrays together faster with flatten than with concat.
-        return F.flatten(F.array(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, F.size(parts))))
+        return F.flatten(F.array(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, F.lit(PLACES))))
 
     def step(parts: Column, _: Column) -> Column:
-        return _with(F.array_min(parts), lambda least: F.when(rank(least) >= ranks.none, parts).otherwise(
-            _with(F.array_position(parts, least).cast("int"), lambda at: join_at(parts, least, at))))
-
-    def first_part(byte: Column, at: Column) -> Column:
-        pair = byte * 257 + F.coalesce(F.get(word, at + 1), F.lit(256))
-        return F.get(ranks.pairs, pair) + F.shiftleft(at, id_bits)
+        return _with(F.array_min(parts), lambda least: F.when(least >= 1 << id_bits + rank_at, parts).otherwise(
+            _with(position(parts, bits(least, id_bits, rank_at)),
+                  lambda at: join_at(parts, least, at, F.shiftright(least, rank_at)))))
 
-    mark = F.array(F.lit(ranks.none << rank_at | ranks.none - 1).cast("bigint"))
-    return F.aggregate(F.slice(word, 2, F.size(word)), F.flatten(F.array(mark, F.transform(word, first_part), mark)), step,
+    mark = F.array(F.lit((1 << id_bits + rank_at) + ranks.end).cast("bigint"))
+    return F.aggregate(F.slice(word, 2, F.lit(PLACES)), F.flatten(F.array(mark, word, mark)), step,
                        lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda p: part_id(p).cast("int")))
 
 
 def fold_words(words: Column, rank_map: RankMap) -> Column:
     """Ids of every word of an array."""
-    return _with(rank_map.table, lambda table: _with(rank_map.pairs, lambda pairs: F.transform(
-        words, lambda w: fold_word(w, RankMap(table, pairs, rank_map.none)))))
+    return _with(rank_map.entries, lambda entries: _with(rank_map.offsets, lambda offsets: F.transform(
+        words, lambda w: fold_word(w, RankMap(entries, offsets, rank_map.end)))))
 
 
 def join_pieces(ids: Column, pieces: list[bytes]) -> Column:
@@ -208,17 +225,16 @@ def repeated_words(docs: DataFrame, text_col: str = "text", sample_docs: int = S
     return often.select("word").filter(F.octet_length("word") <= LONGEST_FOLD)
 
 
-def byte_array(word: Column) -> Column:
-    """A word's bytes, as integers."""
-    return F.transform(F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ""), F.ascii)
+def arrays(parts: list[bytes], values: np.ndarray, width: int = 1) -> pa.ListArray:
+    """Every part's values as an array; ``values`` are those of all parts in a
+    row, and ``width`` is the number of bytes for each."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]) // width, pa.int32()), pa.array(values))
 
 
-def nested_arrays(rows: list[list[bytes]], values: np.ndarray, width: int) -> pa.ListArray:
-    """Every row's parts as arrays; ``values`` are those of all parts in a row,
-    and ``width`` is the number of bytes for each."""
-    ends = lambda parts, each: pa.array(np.cumsum([0, *map(len, parts)]) // each, pa.int32())
-    parts = pa.ListArray.from_arrays(ends([p for row in rows for p in row], width), pa.array(values, pa.int32()))
-    return pa.ListArray.from_arrays(ends(rows, 1), parts)
+def nested_arrays(rows: list[list[bytes]], values: Callable[[list[bytes]], np.ndarray], width: int = 1) -> pa.ListArray:
+    """Every row's parts as arrays."""
+    parts = [p for row in rows for p in row]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), arrays(parts, values(parts), width))
 
 
 def write_table(table: pa.Table) -> bytes:
@@ -257,11 +273,18 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
     content = vocabulary.read_bytes(rank_file)
     ranks = vocabulary.parse_ranks(content)
     rank_map = RankMap.literal(ranks)
-    ahead = repeated_words(docs, text_col)
-    folded = ahead.select("word", F.get(fold_words(F.array(byte_array(F.col("word"))), rank_map), F.lit(0))
-                          .alias("ids")).toArrow()
-    # As Arrow bytes, the words take little room on the driver.
-    known_words = spark.sparkContext.broadcast(write_table(folded))
+    first_parts = FirstParts(ranks)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [w.encode() for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), arrays(words, first_parts(words))], names=["word", "parts"])
+
+    ahead = repeated_words(docs, text_col).mapInArrow(begin, "word string, parts array<bigint>")
+    folded = ahead.select("word", F.get(fold_words(F.array("parts"), rank_map), F.lit(0)).alias("ids")).toArrow()
+    # As Arrow bytes, the words take little room on the driver.  A Python worker
+    # keeps the list from task to task, and puts there what it made of them.
+    known_words = spark.sparkContext.broadcast([write_table(folded)])
     del ranks, folded
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,42 +292,42 @@ def encode_documents(spark: SparkSession, docs: DataFrame, rank_file: str, text_
         (``places`` in ``words``) and the ids of the known words before, between
         and after them (``runs``)."""
         import regex
-        find, known = regex.compile(vocabulary.SPLIT_PATTERN).findall, known_ids(known_words.value, content)
-        encoder = None
+        find, held, encoder = regex.compile(vocabulary.SPLIT_PATTERN).findall, known_words.value, None
+        if not isinstance(held[0], dict):
+            held[0] = known_ids(held[0], content)
+        known = held[0]
         for batch in _slices(batches):
             runs, places, words = [], [], []
-            for text in batch.column(batch.num_columns - 1):
-                run, own_runs, own_places, own_words = [], [], [], {}
-                for word in find(text.as_py() or ""):
-                    ids = known.get(word)
-                    if ids is None:
-                        if len(word) * 4 <= LONGEST_FOLD or len(word.encode()) <= LONGEST_FOLD:
-                            own_runs.append(b"".join(run))
-                            own_places.append(own_words.setdefault(word, len(own_words)))
-                            run = []
-                            continue
+            for text in batch.column(batch.num_columns - 1).to_pylist():
+                found = find(text or "")
+                ids = [*map(known.get, found)]
+                own_runs, own_places, own_words, done = [], [], {}, 0
+                for at in [i for i, known_id in enumerate(ids) if known_id is None]:
+                    word = found[at]
+                    if len(word) * 4 <= LONGEST_FOLD or len(word.encode()) <= LONGEST_FOLD:
+                        own_runs.append(b"".join(ids[done:at]))
+                        own_places.append(own_words.setdefault(word, len(own_words)))
+                        done = at + 1
+                    else:
                         encoder = encoder or vocabulary.TextEncoder(content)
-                        ids = np.array(encoder.encode_piece(word), dtype="<i4").tobytes()
-                    run.append(ids)
-                runs.append([*own_runs, b"".join(run)])
+                        ids[at] = np.array(encoder.encode_piece(word), dtype="<i4").tobytes()
+                runs.append([*own_runs, b"".join(ids[done:])])
                 places.append(own_places)
                 words.append([w.encode() for w in own_words])
-            joined = lambda rows: b"".join(part for row in rows for part in row)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], nested_arrays(runs, np.frombuffer(joined(runs), "<i4"), 4),
-                 pa.array(places, pa.list_(pa.int32())),
-                 nested_arrays(words, np.frombuffer(joined(words), np.uint8), 1)],
+                [*batch.columns[:-1], nested_arrays(runs, lambda parts: np.frombuffer(b"".join(parts), "<i4"), 4),
+                 pa.array(places, pa.list_(pa.int32())), nested_arrays(words, first_parts)],
                 names=[*keep, "runs", "places", "words"])
 
     def complete(folded: Column) -> Column:
         """All ids of a text in their order."""
         before = F.slice("runs", 1, F.size("places"))
-        parts = F.zip_with(before, "places", lambda run, place: F.concat(run, F.get(folded, place)))
-        return F.flatten(F.concat(parts, F.slice("runs", -1, 1)))
+        parts = F.flatten(F.zip_with(before, "places", lambda run, place: F.array(run, F.get(folded, place))))
+        return F.flatten(F.flatten(F.array(parts, F.slice("runs", -1, 1))))
 
     kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
     texts = docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(
-        split, f"{kept}runs array<array<int>>, places array<int>, words array<array<int>>")
+        split, f"{kept}runs array<array<int>>, places array<int>, words array<array<bigint>>")
     return texts.select(*keep, _with(fold_words(F.col("words"), rank_map), complete).alias("ids"))
 
 

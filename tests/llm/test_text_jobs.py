@@ -88,6 +88,16 @@ def test_rank_table_holds_only_unions_that_merging_makes():
     assert byte_bpe.last_union(b"aaab", ranks) is None
 
 
+def test_rank_table_finds_each_union_at_one_place(spark):
+    """One flat table, which tells pairs without union by a number above all ranks."""
+    ranks = {token: i for i, token in enumerate([b"a", b"b", b"c", b"bc", b"ab", b"abc", b"cab"])}
+    table = byte_bpe.RankMap.literal(ranks)
+    pairs = spark.range(table.end + 1).alias("l").crossJoin(spark.range(table.end + 1).alias("r"))
+    rows = pairs.select("l.id", "r.id", table.union(F.col("l.id"), F.col("r.id"))).collect()
+    assert {(left, right): rank for left, right, rank in rows if rank < 1 << table.id_bits} == {
+        (0, 1): 4, (1, 2): 3, (0, 3): 5, (2, 4): 6}
+
+
 def test_byte_bpe_of_words_seen_once(spark):
     """Made-up words that no sample knows, with runs of equal letters and all
     kinds of bytes."""
